@@ -89,3 +89,46 @@ def gini_from_sums(sums: DataFrame, zeros: str | None = None) -> DataFrame:
     six = F.coalesce(F.col("sum_ix"), F.lit(0.0)) + z * s
     g = F.when(s > 0, F.lit(2.0) * six / (n * s) - (n + 1) / n).when(n > 0, F.lit(0.0))
     return sums.withColumn("gini", g)
+
+
+def value_ranks(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Distinct values per group with their copies and exact position among the group's sorted values.
+
+    Returns ``by`` columns plus ``x`` (value as double), ``c`` (copies), ``k``
+    (copies of strictly smaller values in the group, so the copies occupy
+    0-based positions k .. k + c - 1) and ``n`` (group size).
+    """
+    x = F.col(value).cast("double")
+    collapsed = (df.select(*by, x.alias("x")).groupBy(*by, "x").agg(F.count(F.lit(1)).cast("long").alias("c"))
+                 .withColumn("_b", _signed_bucket(F.col("x"))))
+    within = Window.partitionBy(*by, "_b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = collapsed.withColumn("_k", F.coalesce(F.sum("c").over(within), F.lit(0)))
+    buckets = ranked.groupBy(*by, "_b").agg(F.sum("c").alias("_bn"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    total = Window.partitionBy(*by)
+    offsets = buckets.select(*by, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
+                             F.sum("_bn").over(total).alias("n"))
+    return (ranked.join(offsets, [*by, "_b"])
+            .select(*by, "x", "c", (F.col("_off") + F.col("_k")).cast("long").alias("k"), F.col("n").cast("long")))
+
+
+def _signed_bucket(x: Column) -> Column:
+    """Monotone bucket for any double: negatives below zero below positives."""
+    mag = F.floor(F.log(F.abs(x)) * F.lit(BUCKETS_PER_E)).cast("long")
+    return F.when(x > 0, mag + F.lit(1 << 20)).when(x < 0, F.lit(1 << 19) - mag).otherwise(F.lit(1 << 19) + 1)
+
+
+def top_n_per_group(df: DataFrame, by: list[str], order: list[Column], n: int, rank: str = "rank",
+                    salt_columns: list[str] | None = None, salts: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group under ``order`` with a 1-based ``rank``.
+
+    Exact and skew-proof: rows are first ranked inside (group, salt) slices, only
+    each slice's first n survive, and the survivors (at most salts * n per
+    group) are ranked again per group. ``order`` must be a total order.
+    """
+    salt_cols = salt_columns or df.columns
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
+    local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "_salt").orderBy(*order)))
+             .filter(F.col("_r") <= n).drop("_r", "_salt"))
+    return (local.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
+            .filter(F.col(rank) <= n))
