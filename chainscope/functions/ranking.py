@@ -132,3 +132,21 @@ def top_n_per_group(df: DataFrame, by: list[str], order: list[Column], n: int, r
              .filter(F.col("_r") <= n).drop("_r", "_salt"))
     return (local.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
             .filter(F.col(rank) <= n))
+
+
+def ordered_prefix_sums(df: DataFrame, by: list[str], position: str, value: str, bucket_size: int = 1024) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over rows of the group with a smaller ``position``.
+
+    ``position`` is a precomputed global order (e.g. from ``global_dense_rank``).
+    Rows are summed inside (group, position bucket) slices and bucket totals are
+    added as offsets, so no group is sorted in one task.
+    """
+    b = (F.col(position) / F.lit(bucket_size)).cast("long")
+    tagged = df.withColumn("_pb", b)
+    inside = Window.partitionBy(*by, "_pb").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_in", F.coalesce(F.sum(value).over(inside), F.lit(0.0)))
+    totals = tagged.groupBy(*by, "_pb").agg(F.sum(value).alias("_bt"))
+    earlier = Window.partitionBy(*by).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_pb", F.coalesce(F.sum("_bt").over(earlier), F.lit(0.0)).alias("_off"))
+    return (local.join(offsets, [*by, "_pb"])
+            .withColumn("before", F.col("_off") + F.col("_in")).drop("_pb", "_in", "_off"))
