@@ -106,3 +106,47 @@ def calendar_grid(spark: SparkSession, data_dir: str, chain: str | None = None,
 def first_drop_near_event(spark: SparkSession, data_dir: str, events=DEFAULT_EVENTS, lookback: int = 5) -> DataFrame:
     ev = spark.createDataFrame([(c, dates.to_date(d)) for c, d in events], "coin_id string, event_date date")
     return shaping.first_drop_near_event(read_price_history(spark, data_dir), ev, lookback)
+
+
+# Reference SQL (DuckDB) for the default parameters, over views named after the tables.
+RUNNING_STAKE_SQL = """
+WITH d AS (SELECT DISTINCT stake_date FROM stake_snapshots),
+a AS (SELECT DISTINCT user_address FROM stake_snapshots),
+m AS (SELECT stake_date, user_address, SUM(COALESCE(cumulative_stake, 0)) AS amt FROM stake_snapshots GROUP BY 1, 2)
+SELECT d.stake_date, a.user_address,
+       SUM(COALESCE(m.amt, 0)) OVER (PARTITION BY a.user_address ORDER BY d.stake_date) AS stake
+FROM d CROSS JOIN a LEFT JOIN m ON m.stake_date = d.stake_date AND m.user_address = a.user_address
+"""
+
+YEAR_END_STAKE_SQL = "WITH panel AS (" + RUNNING_STAKE_SQL + """)
+SELECT CAST(year(stake_date) AS INTEGER) AS year, user_address, stake FROM panel
+WHERE stake_date IN (SELECT MAX(stake_date) FROM panel GROUP BY year(stake_date))
+"""
+
+STAKE_GINI_SQL = "WITH panel AS (" + RUNNING_STAKE_SQL + """)
+SELECT stake_date,
+       CASE WHEN SUM(stake) = 0 THEN 0.0
+            ELSE 2 * SUM(i * stake) / (COUNT(*) * SUM(stake)) - (COUNT(*) + 1.0) / COUNT(*) END AS gini
+FROM (SELECT *, row_number() OVER (PARTITION BY stake_date ORDER BY stake) AS i FROM panel)
+GROUP BY 1
+"""
+
+SWAP_VOLUME_USDX_30D_SQL = """
+SELECT platform, SUM(amount_in_usd) AS volume FROM dex_swaps
+WHERE block_timestamp >= TIMESTAMPTZ '2024-11-30 00:00:00+00' AND (token_in = 'USDX' OR token_out = 'USDX')
+GROUP BY 1 ORDER BY volume DESC NULLS LAST, platform
+"""
+
+READ_CHAIN_TVL_SQL = """
+SELECT chain, DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS date, CAST(trim(tvl) AS DOUBLE) AS tvl
+FROM chain_tvl_series
+WHERE regexp_full_match(tvl, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+"""
+
+REFERENCE_SQL = {
+    "running_stake": RUNNING_STAKE_SQL,
+    "year_end_stake": YEAR_END_STAKE_SQL,
+    "stake_gini": STAKE_GINI_SQL,
+    "swap_volume": SWAP_VOLUME_USDX_30D_SQL,
+    "read_chain_tvl": READ_CHAIN_TVL_SQL,
+}

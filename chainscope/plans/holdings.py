@@ -113,3 +113,154 @@ def minmax_scale(spark: SparkSession, data_dir: str, lo: float = 5.0, hi: float
     """Protocol total TVL rescaled linearly into [lo, hi], as for node sizes."""
     tvl = protocols(spark, data_dir).select("id", "total_tvl")
     return dim.minmax_scale(tvl, "total_tvl", lo, hi).select("id", "total_tvl", F.col("scaled"))
+
+
+# Reference SQL (DuckDB) for the default parameters, over views named after the tables.
+_LABELLED_POSITIVE_HOLDINGS = """
+WITH p AS (
+  SELECT ph.id, ph.name AS protocol_name, ph.category, COALESCE(ct.type, 'default') AS type
+  FROM protocol_headers ph LEFT JOIN category_types ct ON ph.category = ct.category),
+h AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS day FROM holdings
+  WHERE quantity > 0 AND value_usd > 0 AND NOT isnan(quantity) AND NOT isnan(value_usd))
+"""
+
+ROLLUP_HOLDINGS_MONTHLY_SQL = _LABELLED_POSITIVE_HOLDINGS + """
+SELECT CAST(date_trunc('month', h.day) AS DATE) AS aggregated_date, h.id, p.protocol_name, p.category, p.type,
+       h.chain_name, h.token_name, AVG(h.quantity) AS qty, AVG(h.value_usd) AS usd
+FROM h JOIN p ON h.id = p.id
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
+TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL = _LABELLED_POSITIVE_HOLDINGS + """
+SELECT CAST(date_trunc('month', h.day) AS DATE) AS aggregated_date, h.id, p.protocol_name, p.category, p.type,
+       h.chain_name, h.token_name, AVG(h.quantity) AS qty, AVG(h.value_usd) AS usd
+FROM h JOIN p ON h.id = p.id
+WHERE h.token_name = 'USDX'
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
+TOKEN_DISTRIBUTION_SUMS_USDX_MONTHLY_SQL = _LABELLED_POSITIVE_HOLDINGS + """
+SELECT CAST(date_trunc('month', h.day) AS DATE) AS aggregated_date, h.id, p.protocol_name, p.category, p.type,
+       h.chain_name, SUM(h.quantity) AS total_quantity, SUM(h.value_usd) AS total_value_usd
+FROM h JOIN p ON h.id = p.id
+WHERE h.token_name = 'USDX'
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL = _LABELLED_POSITIVE_HOLDINGS + """
+SELECT CAST(date_trunc('month', h.day) AS DATE) AS aggregated_date, h.id, p.protocol_name, p.category, p.type,
+       h.chain_name, h.token_name, AVG(h.quantity) AS qty, AVG(h.value_usd) AS usd
+FROM h JOIN p ON h.id = p.id
+WHERE p.protocol_name = 'Aurum Lend'
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
+LATEST_MONTHLY_ROLLUP_SQL = "WITH r AS (" + ROLLUP_HOLDINGS_MONTHLY_SQL + """)
+SELECT * FROM r WHERE aggregated_date = (SELECT MAX(aggregated_date) FROM r)
+"""
+
+PERIOD_CHANGE_DAILY_SQL = _LABELLED_POSITIVE_HOLDINGS + """,
+t AS (SELECT epoch(TIMESTAMP '2024-06-03') AS t0, epoch(TIMESTAMP '2024-06-04') AS t1),
+g AS (
+  SELECT h.id, p.protocol_name, p.category, p.type, h.chain_name, h.token_name,
+         AVG(CASE WHEN h.date = t.t0 THEN h.quantity END) AS qty,
+         AVG(CASE WHEN h.date = t.t0 THEN h.value_usd END) AS usd,
+         AVG(CASE WHEN h.date = t.t1 THEN h.quantity END) AS q1,
+         AVG(CASE WHEN h.date = t.t1 THEN h.value_usd END) AS v1
+  FROM h JOIN p ON h.id = p.id, t
+  WHERE h.date IN (t.t0, t.t1)
+  GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT DATE '2024-06-03' AS aggregated_date, id, protocol_name, category, type, chain_name, token_name,
+       qty, usd, q1 - qty AS qty_change, v1 - usd AS usd_change
+FROM g WHERE qty IS NOT NULL AND q1 IS NOT NULL
+"""
+
+MONTHLY_AVERAGE_2024_06_SQL = """
+SELECT id, chain_name, token_name, '2024-06' AS year_month, AVG(quantity) AS avg_quantity,
+       AVG(value_usd) AS avg_value_usd
+FROM holdings
+WHERE date >= epoch(TIMESTAMP '2024-06-01') AND date < epoch(TIMESTAMP '2024-07-01')
+GROUP BY 1, 2, 3
+"""
+
+COMPARE_MONTHS_2024_05_06_SQL = """
+WITH m AS (
+  SELECT id, chain_name, token_name,
+         AVG(CASE WHEN date < epoch(TIMESTAMP '2024-06-01') THEN quantity END) AS avg_quantity_1,
+         AVG(CASE WHEN date < epoch(TIMESTAMP '2024-06-01') THEN value_usd END) AS avg_value_usd_1,
+         AVG(CASE WHEN date >= epoch(TIMESTAMP '2024-06-01') THEN quantity END) AS avg_quantity_2,
+         AVG(CASE WHEN date >= epoch(TIMESTAMP '2024-06-01') THEN value_usd END) AS avg_value_usd_2,
+         COUNT(CASE WHEN date < epoch(TIMESTAMP '2024-06-01') THEN 1 END) AS n1,
+         COUNT(CASE WHEN date >= epoch(TIMESTAMP '2024-06-01') THEN 1 END) AS n2
+  FROM holdings
+  WHERE date >= epoch(TIMESTAMP '2024-05-01') AND date < epoch(TIMESTAMP '2024-07-01')
+  GROUP BY 1, 2, 3)
+SELECT id, chain_name, token_name, avg_quantity_1, avg_value_usd_1, avg_quantity_2, avg_value_usd_2,
+       avg_quantity_2 - avg_quantity_1 AS quantity_change, avg_value_usd_2 - avg_value_usd_1 AS value_usd_change
+FROM m
+WHERE n1 > 0 AND n2 > 0
+  AND (avg_quantity_1 IS DISTINCT FROM avg_quantity_2 OR avg_value_usd_1 IS DISTINCT FROM avg_value_usd_2)
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT id, chain_name, token_name, MAX(date) AS latest_date FROM holdings GROUP BY 1, 2, 3
+"""
+
+DISTINCT_TOKENS_SQL = "SELECT DISTINCT token_name FROM holdings"
+
+TOKEN_FREQUENCY_SQL = """
+SELECT token_name, COUNT(*) AS frequency FROM holdings GROUP BY 1 ORDER BY frequency DESC, token_name
+"""
+
+FILTER_POSITIVE_HOLDINGS_SQL = """
+SELECT id, chain_name, date, token_name, quantity, value_usd FROM holdings
+WHERE quantity > 0 AND value_usd > 0 AND NOT isnan(quantity) AND NOT isnan(value_usd)
+"""
+
+ROWS_OF_IDS_1_2_3_SQL = """
+SELECT id, chain_name, date, token_name, quantity, value_usd FROM holdings WHERE id IN ('1', '2', '3')
+"""
+
+ACTIVITY_MATRIX_SQL = """
+WITH d AS (SELECT id, DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS day FROM holdings),
+ids AS (SELECT id, CAST(dense_rank() OVER (ORDER BY id) - 1 AS INTEGER) AS protocol_rank
+        FROM (SELECT DISTINCT id FROM d)),
+days AS (SELECT DISTINCT day FROM d),
+c AS (SELECT id, day, COUNT(*) AS entries FROM d GROUP BY 1, 2)
+SELECT ids.id, ids.protocol_rank, days.day, COALESCE(c.entries, 0) AS entries,
+       CAST(CASE WHEN c.entries > 0 THEN 1 ELSE 0 END AS INTEGER) AS present
+FROM ids CROSS JOIN days LEFT JOIN c ON c.id = ids.id AND c.day = days.day
+"""
+
+PROTOCOL_DIRECTORY_SQL = """
+SELECT ph.id, ph.name, COALESCE(ct.type, 'Unknown') AS type
+FROM protocol_headers ph LEFT JOIN category_types ct ON ph.category = ct.category
+"""
+
+DISTINCT_SLUGS_SQL = "SELECT DISTINCT slug FROM protocol_headers"
+
+PROTOCOLS_BY_MCAP_SQL = """
+SELECT DISTINCT name, CASE WHEN isnan(mcap) THEN NULL ELSE mcap END AS mcap FROM protocol_headers
+ORDER BY mcap DESC NULLS LAST, name
+"""
+
+REFERENCE_SQL = {
+    "rollup_holdings": ROLLUP_HOLDINGS_MONTHLY_SQL,
+    "token_distribution": TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL,
+    "token_distribution_sums": TOKEN_DISTRIBUTION_SUMS_USDX_MONTHLY_SQL,
+    "protocol_holdings": PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL,
+    "latest_period": LATEST_MONTHLY_ROLLUP_SQL,
+    "period_change": PERIOD_CHANGE_DAILY_SQL,
+    "monthly_average": MONTHLY_AVERAGE_2024_06_SQL,
+    "compare_months": COMPARE_MONTHS_2024_05_06_SQL,
+    "high_water_marks": HIGH_WATER_MARKS_SQL,
+    "distinct_tokens": DISTINCT_TOKENS_SQL,
+    "token_frequency": TOKEN_FREQUENCY_SQL,
+    "filter_holdings": FILTER_POSITIVE_HOLDINGS_SQL,
+    "rows_by_ids": ROWS_OF_IDS_1_2_3_SQL,
+    "activity_matrix": ACTIVITY_MATRIX_SQL,
+    "protocol_directory": PROTOCOL_DIRECTORY_SQL,
+    "distinct_slugs": DISTINCT_SLUGS_SQL,
+    "protocols_by_mcap": PROTOCOLS_BY_MCAP_SQL,
+}

@@ -121,3 +121,83 @@ def resolve_asset_ids(spark: SparkSession, data_dir: str, names=None, overrides=
     else:
         wanted = spark.createDataFrame([(str(n),) for n in names], "name string")
     return led.resolve_asset_ids(wanted, quotes(spark, data_dir), overrides)
+
+
+# Reference SQL (DuckDB) for the default parameters, over views named after the tables.
+_LEDGER = """
+WITH raw AS (
+  SELECT *, MAX(page) OVER (PARTITION BY asset, block_number) AS last_page FROM token_transfers),
+ledger AS (
+  SELECT asset, page, CAST(block_number AS BIGINT) AS block_number, CAST(time_stamp AS BIGINT) AS time_stamp,
+         DATE '1970-01-01' + CAST(floor(CAST(time_stamp AS BIGINT) / 86400) AS INTEGER) AS date,
+         tx_hash, lower(from_addr) AS address_from, lower(to_addr) AS address_to,
+         CASE WHEN regexp_full_match(value, '[0-9]{1,38}') THEN CAST(value AS DECIMAL(38,0)) END AS amount
+  FROM raw WHERE page = last_page),
+legs AS (
+  SELECT asset, date, address_to AS address, COALESCE(amount, 0) AS inflow, CAST(0 AS DECIMAL(38,0)) AS outflow
+  FROM ledger
+  UNION ALL
+  SELECT asset, date, address_from, CAST(0 AS DECIMAL(38,0)), COALESCE(amount, 0) FROM ledger)
+"""
+
+_HOLDERS = _LEDGER + """,
+holders AS (
+  SELECT asset, address, CAST(SUM(inflow) - SUM(outflow) AS DECIMAL(38,0)) AS balance
+  FROM legs WHERE date <= DATE '2024-06-30' GROUP BY 1, 2
+  HAVING SUM(inflow) - SUM(outflow) > 0)
+"""
+
+DAILY_NET_FLOW_SQL = _LEDGER + """
+SELECT asset, date, address, CAST(SUM(inflow) AS DECIMAL(38,0)) AS inflow, CAST(SUM(outflow) AS DECIMAL(38,0)) AS outflow,
+       CAST(SUM(inflow) - SUM(outflow) AS DECIMAL(38,0)) AS net
+FROM legs GROUP BY 1, 2, 3
+"""
+
+HOLDERS_AS_OF_2024_06_30_SQL = _HOLDERS + "SELECT * FROM holders"
+
+TOP_20_HOLDERS_SQL = _HOLDERS + """
+SELECT asset, CAST(rank AS INTEGER) AS rank, address, balance FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY balance DESC, address) AS rank FROM holders)
+WHERE rank <= 20
+"""
+
+GINI_BY_ASSET_SQL = _HOLDERS + """
+SELECT asset, COUNT(*) AS holders,
+       2 * SUM(i * x) / (COUNT(*) * SUM(x)) - (COUNT(*) + 1.0) / COUNT(*) AS gini
+FROM (SELECT asset, CAST(balance AS DOUBLE) AS x,
+             row_number() OVER (PARTITION BY asset ORDER BY balance) AS i FROM holders)
+GROUP BY 1
+"""
+
+WEALTH_RATIO_90_10_SQL = _HOLDERS + """
+SELECT asset, holders, rich, poor, CASE WHEN poor <> 0 THEN round_even(rich / poor, 2) END AS ratio FROM (
+  SELECT asset, COUNT(*) AS holders,
+         SUM(CASE WHEN i >= floor(n * 90 / 100.0) THEN x END) AS rich,
+         SUM(CASE WHEN i <= floor(n * 10 / 100.0) THEN x END) AS poor
+  FROM (SELECT asset, CAST(balance AS DOUBLE) AS x,
+               row_number() OVER (PARTITION BY asset ORDER BY balance) - 1 AS i,
+               COUNT(*) OVER (PARTITION BY asset) AS n FROM holders)
+  GROUP BY 1)
+"""
+
+LABEL_ADDRESSES_SQL = _LEDGER + """
+SELECT a.address, CASE WHEN c.code IS NOT NULL AND c.code <> '0x' THEN 'contract' ELSE 'address' END AS label
+FROM (SELECT address_from AS address FROM ledger UNION SELECT address_to FROM ledger) a
+LEFT JOIN contract_code c ON lower(c.address) = a.address
+"""
+
+EXCLUDE_ZERO_ADDRESS_SQL = _LEDGER + """
+SELECT asset, block_number, tx_hash, date, address_from, address_to, amount FROM ledger
+WHERE address_from <> '0x0000000000000000000000000000000000000000'
+  AND address_to <> '0x0000000000000000000000000000000000000000'
+"""
+
+REFERENCE_SQL = {
+    "daily_net_flow": DAILY_NET_FLOW_SQL,
+    "holders_as_of": HOLDERS_AS_OF_2024_06_30_SQL,
+    "top_holders": TOP_20_HOLDERS_SQL,
+    "gini_by_asset": GINI_BY_ASSET_SQL,
+    "wealth_ratio": WEALTH_RATIO_90_10_SQL,
+    "label_addresses": LABEL_ADDRESSES_SQL,
+    "exclude_transfers": EXCLUDE_ZERO_ADDRESS_SQL,
+}
