@@ -118,12 +118,12 @@ def wealth_summary(holders: DataFrame, quotes: DataFrame, top: float = 90, botto
 def balance_spans(flows: DataFrame, start, end) -> DataFrame:
     """Per (asset, address): running balance spans clipped to [start, end], positive ones only.
 
-    ``flows`` is a daily net flow. The running sum is a window per address
+    ``flows`` is a daily net flow (one row per asset, address and date). The running sum is a window per address
     ordered by day, whose size is bounded by the address's active days. Each
     change holds until the day before the next change.
     """
     lo, hi = dates.to_date(start), dates.to_date(end)
-    f = flows.filter(F.col("date") <= F.lit(hi)).groupBy("asset", "address", "date").agg(F.sum("net").alias("net"))
+    f = flows.filter(F.col("date") <= F.lit(hi)).select("asset", "address", "date", "net")
     w = Window.partitionBy("asset", "address").orderBy("date")
     running = (f.withColumn("balance", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("_next", F.lead("date").over(w)))
