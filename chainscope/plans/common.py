@@ -1,7 +1,7 @@
 """Inputs shared by the plans: the tables of one data folder and their derived lookups.
 
-A ``Folder`` builds each derived DataFrame once per job. Small lookups that
-several steps reuse (the cleaned protocol dimension, the token map) are cut
+A ``Folder`` builds each derived DataFrame once per job. Lookups that several
+steps reuse (the cleaned protocol dimension, TF-IDF vectors, the token map) are cut
 from their lineage with a reliable ``checkpoint`` into the session's shared
 checkpoint folder: later steps then plan against a plain scan instead of
 re-deriving (and re-optimising) the same sub-plan at every use.
@@ -60,7 +60,7 @@ class Folder:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return materialize(dim.protocol_directory(self.headers, self.taxonomy))
+        return dim.protocol_directory(self.headers, self.taxonomy)
 
     @cached_property
     def symbols(self) -> DataFrame:
@@ -68,11 +68,11 @@ class Folder:
 
     @cached_property
     def classes(self) -> DataFrame:
-        return materialize(res.classify_tokens(self.holdings, self.symbols))
+        return res.classify_tokens(self.holdings, self.symbols)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return materialize(res.apply_issuer_overrides(self.classes, self.overrides, self.protocols))
+        return res.apply_issuer_overrides(self.classes, self.overrides, self.protocols)
 
     @cached_property
     def vectors(self) -> DataFrame:
