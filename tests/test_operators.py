@@ -274,3 +274,15 @@ def test_publish_batch_is_idempotent(spark, tmp_path):
     assert not sinks.publish_batch(df, table, "b1")
     assert sinks.read_batches(spark, table).count() == 1
     assert F is not None
+
+
+def test_recode_event_log(spark):
+    from chainscope.operators.events import recode_event_log
+
+    log = spark.createDataFrame([("S", "1957 Oct  4"), ("X", "1958 Feb  1"), ("Y", "bad date"), ("Z", "1960 Jan 12")],
+                                "code string, date_text string")
+    lookup = spark.createDataFrame([("S", "Success"), ("X", "Failure")], "code string, name string")
+    rows = recode_event_log(log, lookup, ["Success"]).orderBy("date").collect()
+    assert [(r.code, r.name, r.date) for r in rows] == [("S", "Success", dt.date(1957, 10, 4)),
+                                                        ("X", "Other", dt.date(1958, 2, 1)),
+                                                        ("Z", "Other", dt.date(1960, 1, 12))]
