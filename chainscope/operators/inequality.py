@@ -142,7 +142,8 @@ def daily_gini(flows: DataFrame, start="2024-01-01", end="2024-12-30") -> DataFr
     """
     lo, hi = dates.to_date(start), dates.to_date(end)
     days = (balance_spans(flows, lo, hi)
-            .select("asset", "address", "balance", F.explode(F.sequence("span_lo", "span_hi")).alias("day")))
+            .select("asset", F.col("balance").cast("double").alias("balance"),
+                    F.explode(F.sequence("span_lo", "span_hi")).alias("day")))
     g = gini_by_group(days, ["asset", "day"], "balance")
     grid = flows.select("asset").distinct().select(
         "asset", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))

@@ -24,7 +24,7 @@ def _edges(folder: Folder, start, granularity: str) -> DataFrame:
 
 def _grouped(spark: SparkSession, data_dir: str, start, granularity: str, level: str = "type") -> DataFrame:
     folder = Folder(spark, data_dir)
-    return materialize(g.grouped_edges(_edges(folder, start, granularity), folder.directory, level))
+    return g.grouped_edges(_edges(folder, start, granularity), folder.directory, level)
 
 
 def flow_edges(spark: SparkSession, data_dir: str, start=START, granularity: str = "daily") -> DataFrame:
@@ -83,12 +83,18 @@ def flow_network(spark: SparkSession, data_dir: str, start=START, granularity: s
     return node_rows.unionByName(link_rows)
 
 
-def _daily(spark: SparkSession, data_dir: str, start, end):
-    """Grouped edges, links and nodes for every day of [start, end), keyed by ``day``."""
+def _daily(spark: SparkSession, data_dir: str, start, end, reused: bool = False):
+    """Grouped edges and links for every day of [start, end), keyed by ``day``.
+
+    ``reused``: the grouped edges feed both links and nodes, so they are
+    checkpointed once instead of re-deriving the daily changes twice.
+    """
     folder = Folder(spark, data_dir)
     directory = folder.directory
     changes = g.daily_changes(folder.holdings, folder.protocols, start, end)
-    grouped = materialize(g.grouped_edges(g.flow_edges(changes, folder.token_map, directory, by=["day"]), directory))
+    grouped = g.grouped_edges(g.flow_edges(changes, folder.token_map, directory, by=["day"]), directory)
+    if reused:
+        grouped = materialize(grouped)
     links = g.category_links(grouped, "usd", by=["day"])
     return grouped, links
 
@@ -100,7 +106,7 @@ def daily_links(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]
 
 
 def daily_nodes(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]) -> DataFrame:
-    grouped, links = _daily(spark, data_dir, start, end)
+    grouped, links = _daily(spark, data_dir, start, end, reused=True)
     return g.node_sizes(grouped, links, "usd", by=["day"])
 
 
@@ -109,13 +115,13 @@ def merge_snapshots(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANG
 
 
 def node_degrees(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]) -> DataFrame:
-    grouped, links = _daily(spark, data_dir, start, end)
+    grouped, links = _daily(spark, data_dir, start, end, reused=True)
     return g.node_degrees(g.node_sizes(grouped, links, "usd", by=["day"]), g.net_edges(links, by=["day"]))
 
 
 def prune_by_degree(spark: SparkSession, data_dir: str, min_degree: int = 80, start=RANGE[0],
                     end=RANGE[1]) -> DataFrame:
-    grouped, links = _daily(spark, data_dir, start, end)
+    grouped, links = _daily(spark, data_dir, start, end, reused=True)
     net = g.net_edges(links, by=["day"])
     degrees = g.node_degrees(g.node_sizes(grouped, links, "usd", by=["day"]), net)
     return g.prune_by_degree(g.merge_snapshots(net), degrees, min_degree)
@@ -144,7 +150,7 @@ def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RA
     day with dynamic partition overwrite; returns the stored links of the range.
     """
     root = (store or f"{shared_dir(spark)}/networks").rstrip("/")
-    grouped, links = _daily(spark, data_dir, start, end)
+    grouped, links = _daily(spark, data_dir, start, end, reused=True)
     sinks.overwrite_partitions(g.net_edges(links, by=["day"]), f"{root}/links", ["day"])
     sinks.overwrite_partitions(g.node_sizes(grouped, links, "usd", by=["day"]), f"{root}/nodes", ["day"])
     stored = spark.read.parquet(f"{root}/links")
