@@ -43,6 +43,12 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def truncate(spark: SparkSession, path: str) -> None:
+    """Empty an existing table ahead of a full reload, keeping its schema (the folder stays a valid table)."""
+    current = spark.read.parquet(path)
+    spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
