@@ -134,18 +134,21 @@ def balance_spans(flows: DataFrame, start, end) -> DataFrame:
             .filter(F.col("span_lo") <= F.col("span_hi")))
 
 
-def daily_gini(flows: DataFrame, start="2024-01-01", end="2024-12-30") -> DataFrame:
+def daily_gini(flows: DataFrame, start="2024-01-01", end="2024-12-30", assets: DataFrame | None = None) -> DataFrame:
     """Gini of positive balances per asset for every day in [start, end], quiet days included.
 
     Only positive spans are expanded to days (holders x days, the size of the
     input the measure needs); days without holders get holders 0 and a null Gini.
+    ``assets`` (an ``asset`` column) lists the assets of the day grid; pass a
+    cheap source of it, such as the raw table's asset column, so the grid does
+    not re-derive the flows. It defaults to the assets of ``flows``.
     """
     lo, hi = dates.to_date(start), dates.to_date(end)
     days = (balance_spans(flows, lo, hi)
             .select("asset", F.col("balance").cast("double").alias("balance"),
                     F.explode(F.sequence("span_lo", "span_hi")).alias("day")))
     g = gini_by_group(days, ["asset", "day"], "balance")
-    grid = flows.select("asset").distinct().select(
+    grid = (assets if assets is not None else flows).select("asset").distinct().select(
         "asset", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     return (grid.join(g, ["asset", "day"], "left")
             .select("asset", "day", F.coalesce(F.col("holders"), F.lit(0)).cast("long").alias("holders"), "gini"))

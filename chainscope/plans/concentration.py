@@ -33,7 +33,8 @@ def concentration_report(spark: SparkSession, data_dir: str, as_of="2024-06-30",
            .join(by_name, "name", "left")
            .select("name", "rank", F.coalesce("_sid", "coin_id").alias("coin_id")))
     raw = ledger(spark, data_dir)
-    assets = ids.join(raw.select(F.col("asset").alias("coin_id")).distinct(), "coin_id") \
+    listed = tables.read_table(spark, data_dir, "token_transfers", ["asset"]).select(F.col("asset").alias("coin_id"))
+    assets = ids.join(listed.distinct(), "coin_id") \
         .select(F.col("coin_id").alias("asset"), F.col("name").alias("protocol_name"), F.col("rank").alias("protocol_rank"))
     scoped = materialize(raw.join(F.broadcast(assets.select("asset")), "asset", "left_semi"))
     balances, _ = led.clean_ledger(scoped, bytecode(spark, data_dir), as_of, top)
