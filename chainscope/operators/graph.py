@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
+from chainscope.functions.ranking import top_n_per_group
 from chainscope.operators.holdings import enrich, positive
 
 AGGREGATED = "AGGREGATED"
@@ -162,11 +163,10 @@ def top_links(links: DataFrame, n: int | None, by: list[str] = ()) -> DataFrame:
     """The ``n`` heaviest links (per ``by`` key), ties by endpoints; all links when n is None."""
     if n is None:
         return links
-    w = Window.partitionBy(*by).orderBy(F.col("size").desc(), "source", "target") if by else \
-        Window.orderBy(F.col("size").desc(), "source", "target")
+    order = [F.col("size").desc(), F.col("source").asc(), F.col("target").asc()]
     if not by:
-        return links.orderBy(F.col("size").desc(), "source", "target").limit(n)
-    return links.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+        return links.orderBy(*order).limit(n)
+    return top_n_per_group(links, list(by), order, n, rank="_r", salt_columns=["source", "target"]).drop("_r")
 
 
 def merge_snapshots(daily_links: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ class Folder:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return dim.protocol_directory(self.headers, self.taxonomy)
+        """Protocol id -> name and broad type, read from the materialised dimension rather than re-parsed."""
+        return dim.protocol_directory(self.protocols, self.taxonomy)
 
     @cached_property
     def symbols(self) -> DataFrame:

@@ -22,9 +22,13 @@ def _edges(folder: Folder, start, granularity: str) -> DataFrame:
     return g.flow_edges(changes, folder.token_map, folder.directory)
 
 
-def _grouped(spark: SparkSession, data_dir: str, start, granularity: str, level: str = "type") -> DataFrame:
+def _grouped(spark: SparkSession, data_dir: str, start, granularity: str, level: str = "type",
+             reused: bool = False) -> DataFrame:
+    """Grouped edges of one period change; ``reused`` checkpoints them when a job reads them twice
+    (links and node sizes), so the holdings are scanned once per job."""
     folder = Folder(spark, data_dir)
-    return g.grouped_edges(_edges(folder, start, granularity), folder.directory, level)
+    grouped = g.grouped_edges(_edges(folder, start, granularity), folder.directory, level)
+    return materialize(grouped) if reused else grouped
 
 
 def flow_edges(spark: SparkSession, data_dir: str, start=START, granularity: str = "daily") -> DataFrame:
@@ -39,7 +43,7 @@ def category_links(spark: SparkSession, data_dir: str, start=START, granularity:
 
 def node_sizes(spark: SparkSession, data_dir: str, start=START, granularity: str = "daily",
                mode: str = "usd") -> DataFrame:
-    grouped = _grouped(spark, data_dir, start, granularity)
+    grouped = _grouped(spark, data_dir, start, granularity, reused=True)
     return g.node_sizes(grouped, g.category_links(grouped, mode), mode)
 
 
@@ -53,7 +57,7 @@ def edge_chain_breakdown(spark: SparkSession, data_dir: str, start=START, granul
 
 
 def edge_endpoints(spark: SparkSession, data_dir: str, start=START, granularity: str = "daily") -> DataFrame:
-    grouped = _grouped(spark, data_dir, start, granularity)
+    grouped = _grouped(spark, data_dir, start, granularity, reused=True)
     links = g.category_links(grouped, "usd")
     return g.edge_endpoints(g.net_edges(links), g.node_sizes(grouped, links, "usd"))
 
@@ -68,7 +72,7 @@ def flow_network(spark: SparkSession, data_dir: str, start=START, granularity: s
     """
     folder = Folder(spark, data_dir)
     directory = folder.directory
-    grouped = g.grouped_edges(_edges(folder, start, granularity), directory, level)
+    grouped = materialize(g.grouped_edges(_edges(folder, start, granularity), directory, level))
     links = g.top_links(g.net_edges(g.category_links(grouped, mode)), top)
     nodes = g.node_sizes(grouped, links, mode)
     if level == "type":
