@@ -124,17 +124,17 @@ def node_sizes(grouped: DataFrame, links: DataFrame, mode: str = "usd", by: list
 def net_edges(links: DataFrame, by: list[str] = ()) -> DataFrame:
     """Net opposite directions per unordered pair; the edge points along the surplus, zero nets drop.
 
-    Self-links stay as they are.
+    Self-links stay as they are. One aggregation over the links: a self-link is
+    the only member of its (a, a) pair, so its signed sum is its own size.
     """
     a, b = F.least("source", "target"), F.greatest("source", "target")
     signed = F.when(F.col("source") == a, F.col("size")).otherwise(-F.col("size"))
-    pairs = (links.filter(F.col("source") != F.col("target"))
-             .groupBy(*by, a.alias("_a"), b.alias("_b")).agg(F.sum(signed).alias("_net")))
-    netted = pairs.filter(F.col("_net") != 0).select(
-        *by, F.when(F.col("_net") > 0, F.col("_a")).otherwise(F.col("_b")).alias("source"),
-        F.when(F.col("_net") > 0, F.col("_b")).otherwise(F.col("_a")).alias("target"),
-        F.abs("_net").alias("size"))
-    return netted.unionByName(links.filter(F.col("source") == F.col("target")).select(*by, "source", "target", "size"))
+    pairs = links.groupBy(*by, a.alias("_a"), b.alias("_b")).agg(F.sum(signed).alias("_net"))
+    is_self = F.col("_a") == F.col("_b")
+    return pairs.filter(is_self | (F.col("_net") != 0)).select(
+        *by, F.when(is_self | (F.col("_net") > 0), F.col("_a")).otherwise(F.col("_b")).alias("source"),
+        F.when(is_self | (F.col("_net") > 0), F.col("_b")).otherwise(F.col("_a")).alias("target"),
+        F.when(is_self, F.col("_net")).otherwise(F.abs("_net")).alias("size"))
 
 
 def edge_chain_breakdown(grouped: DataFrame, by: list[str] = ()) -> DataFrame:
@@ -204,38 +204,41 @@ def links_in_window(daily_links: DataFrame, start, end, span: int = 2) -> DataFr
 def neighborhood(merged: DataFrame, seeds: list[str], hops: int = 1) -> DataFrame:
     """Nodes within ``hops`` undirected hops of the seeds, with their shortest distance.
 
-    Breadth-first frontier joins; each round keeps only nodes not seen before.
-    Lineage is cut with ``checkpoint`` every few rounds.
+    Breadth-first frontier joins over the undirected edge list, which is
+    checkpointed once (one pass over ``merged``); each round keeps only nodes
+    not seen before and checkpoints the visited set, so no round re-derives the
+    rounds before it.
     """
     spark = merged.sparkSession
-    edges = merged.select(F.col("source").alias("a"), F.col("target").alias("b")) \
-        .unionByName(merged.select(F.col("target").alias("a"), F.col("source").alias("b"))).distinct()
-    seed_df = spark.createDataFrame([(s,) for s in seeds], "node string")
-    frontier = seed_df.join(edges.select(F.col("a").alias("node")).distinct(), "node", "left_semi") \
-        .withColumn("distance", F.lit(0))
-    visited = frontier
+    both = F.array(F.struct(F.col("source").alias("a"), F.col("target").alias("b")),
+                   F.struct(F.col("target").alias("a"), F.col("source").alias("b")))
+    edges = merged.select(F.explode(both).alias("_e")).select("_e.a", "_e.b").distinct().checkpoint()
+    seed_df = spark.createDataFrame([(s,) for s in seeds], "node string").distinct()
+    visited = (seed_df.join(edges.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+               .withColumn("distance", F.lit(0))).checkpoint()
     for hop in range(1, hops + 1):
+        frontier = visited.filter(F.col("distance") == hop - 1).select("node")
         step = (frontier.join(edges, frontier["node"] == edges["a"]).select(F.col("b").alias("node")).distinct()
                 .join(visited.select("node"), "node", "left_anti").withColumn("distance", F.lit(hop)))
-        visited = visited.unionByName(step)
-        frontier = step
-        if hop % 4 == 0:
-            visited = visited.checkpoint()
-            frontier = frontier.checkpoint()
+        visited = visited.unionByName(step).checkpoint()
     return visited.select("node", F.col("distance").cast("int"))
 
 
-def shared_exposure(fact: DataFrame, dimension: DataFrame, start, end) -> DataFrame:
+def exposure_levels(fact: DataFrame, dimension: DataFrame, start, end) -> DataFrame:
+    """USD held per UTC day, broad protocol type and token over [start, end): the input of ``type_overlap``."""
+    lo, hi = dates.midnight_epoch(start), dates.midnight_epoch(end)
+    rows = positive(fact.filter((F.col("date") >= lo) & (F.col("date") < hi)))
+    return (enrich(rows, dimension).groupBy(dates.epoch_day("date").alias("day"), "type", "token_name")
+            .agg(F.sum("value_usd").alias("v")))
+
+
+def type_overlap(per: DataFrame) -> DataFrame:
     """Per day and ordered type pair: USD held in shared tokens (the smaller side), as a share of the day.
 
-    Holdings are pre-aggregated to (day, type, token) before the self-join, so
-    the pairing only sees one row per type and token, and types are few.
-    A pair inside one type counts twice.
+    ``per`` has one row per (day, type, token), so the pairing of a token's
+    holders only sees the few broad types of the fixed taxonomy. A pair inside
+    one type counts twice. ``per`` is read several times; materialise it first.
     """
-    lo, hi = dates.midnight_epoch(start), dates.midnight_epoch(end)
-    rows = positive(fact.filter((F.col("date") >= lo) & (F.col("date") < hi)))
-    per = (enrich(rows, dimension).groupBy(dates.epoch_day("date").alias("day"), "type", "token_name")
-           .agg(F.sum("value_usd").alias("v")))
     a = per.select("day", "token_name", F.col("type").alias("type_a"), F.col("v").alias("va"))
     b = per.select("day", "token_name", F.col("type").alias("type_b"), F.col("v").alias("vb"))
     weight = F.when(F.col("type_a") == F.col("type_b"), F.lit(2.0)).otherwise(F.lit(1.0))
@@ -248,3 +251,8 @@ def shared_exposure(fact: DataFrame, dimension: DataFrame, start, end) -> DataFr
         "value", F.coalesce("value", F.lit(0.0)))
     total = Window.partitionBy("day")
     return dense.withColumn("share", F.try_divide(F.col("value"), F.sum("value").over(total)))
+
+
+def shared_exposure(fact: DataFrame, dimension: DataFrame, start, end) -> DataFrame:
+    """``type_overlap`` of the holdings' ``exposure_levels``."""
+    return type_overlap(exposure_levels(fact, dimension, start, end))

@@ -179,16 +179,26 @@ def token_frequency(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("frequency").desc(), F.col("token_name").asc()))
 
 
+def daily_entries(fact: DataFrame) -> DataFrame:
+    """Holdings rows per protocol id and UTC day (days with rows only)."""
+    return fact.select("id", dates.epoch_day("date").alias("day")).groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("entries"))
+
+
 def activity_matrix(fact: DataFrame) -> DataFrame:
-    """Entries per protocol id and UTC day over every day seen, zeros included.
+    """Entries per protocol id and UTC day over every day seen, zeros included."""
+    return activity_grid(daily_entries(fact))
 
-    The grid is ids x days, the output's own size. Both sides are distinct
-    projections; the day list is tiny (one row per calendar day) and broadcast.
-    ``protocol_rank`` is the 0-based position of the id among sorted distinct ids.
+
+def activity_grid(daily: DataFrame) -> DataFrame:
+    """Dense ids x days grid of ``daily_entries``, zeros included.
+
+    The grid is the output's own size. Ids, days and counts all come from
+    ``daily`` (read several times, so materialise it first); the day list is
+    tiny (one row per calendar day) and broadcast. ``protocol_rank`` is the
+    0-based position of the id among sorted distinct ids.
     """
-    daily = fact.select("id", dates.epoch_day("date").alias("day")).groupBy("id", "day").agg(
-        F.count(F.lit(1)).alias("entries"))
-    ranks = global_dense_rank(fact, "id", out="protocol_rank")
+    ranks = global_dense_rank(daily, "id", out="protocol_rank")
     days = daily.select("day").distinct().withColumn("_one", F.lit(1))
     grid = ranks.withColumn("_one", F.lit(1)).join(F.broadcast(days), "_one").drop("_one")
     return (grid.join(daily, ["id", "day"], "left")

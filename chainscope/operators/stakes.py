@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 from chainscope.functions.ranking import ascending_weighted_sums, gini_from_sums, value_ranks
 
 
+def stake_amounts(stakes: DataFrame) -> DataFrame:
+    """One row per (stake_date, user_address) with the summed amount (null counts 0).
+
+    ``running_stake`` reads its input three times (dates, addresses, amounts);
+    materialise this aggregate first so the raw snapshots are scanned once.
+    """
+    return stakes.groupBy("stake_date", "user_address").agg(
+        F.sum(F.coalesce(F.col("cumulative_stake"), F.lit(0.0))).alias("cumulative_stake"))
+
+
 def running_stake(stakes: DataFrame) -> DataFrame:
     """Dense (stake_date, user_address) panel of stakes accumulated over dates.
 
     A month's amount sums its rows (null counts 0, no row gives 0); the window
-    per address runs over the snapshot dates only.
+    per address runs over the snapshot dates only. ``stakes`` may be raw rows
+    or ``stake_amounts`` of them.
     """
-    amounts = stakes.groupBy("stake_date", "user_address").agg(
-        F.sum(F.coalesce(F.col("cumulative_stake"), F.lit(0.0))).alias("_amt"))
+    amounts = stake_amounts(stakes).withColumnRenamed("cumulative_stake", "_amt")
     dates_ = stakes.select("stake_date").distinct().withColumn("_one", F.lit(1))
     addresses = stakes.select("user_address").distinct().withColumn("_one", F.lit(1))
     grid = addresses.join(F.broadcast(dates_), "_one").drop("_one")
@@ -49,33 +59,43 @@ def stake_gini(panel: DataFrame) -> DataFrame:
     return gini_from_sums(joined, zeros="_zeros").select("stake_date", "gini")
 
 
-def _order_stat(ranked: DataFrame, p: float, name: str) -> DataFrame:
-    """Linear-interpolated quantile at 0-based position p * (n - 1), from ``value_ranks`` rows."""
-    pos = F.lit(float(p)) * (F.col("n") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-
+def _quantiles(ranked: DataFrame, probs: dict[str, float]) -> DataFrame:
+    """Linear-interpolated quantiles at 0-based positions p * (n - 1), all in one aggregation of ``value_ranks`` rows."""
     def covers(j):
         return (F.col("k") <= j) & (j < F.col("k") + F.col("c"))
 
-    agg = ranked.groupBy("year").agg(F.max(F.when(covers(lo), F.col("x"))).alias("_lo"),
-                                     F.max(F.when(covers(hi), F.col("x"))).alias("_hi"),
-                                     F.max(pos - lo).alias("_f"))
-    return agg.select("year", (F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))).alias(name))
+    aggs, outs = [], []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.max(F.when(covers(lo), F.col("x"))).alias(f"_{name}_lo"),
+                 F.max(F.when(covers(hi), F.col("x"))).alias(f"_{name}_hi"),
+                 F.max(pos - lo).alias(f"_{name}_f")]
+        lo_v, hi_v = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        outs.append((lo_v + F.col(f"_{name}_f") * (hi_v - lo_v)).alias(name))
+    return ranked.groupBy("year").agg(*aggs).select("year", *outs)
 
 
 def stake_box_stats(year_end: DataFrame) -> DataFrame:
     """Per year: quartiles by linear interpolation, 1.5 x IQR whiskers and the outlier count."""
-    ranked = value_ranks(year_end, ["year"], "stake")
-    q = (_order_stat(ranked, 0.25, "q1").join(_order_stat(ranked, 0.5, "median"), "year")
-         .join(_order_stat(ranked, 0.75, "q3"), "year"))
+    return box_stats(value_ranks(year_end, ["year"], "stake"))
+
+
+def box_stats(ranked: DataFrame) -> DataFrame:
+    """Box-plot numbers per year from ``value_ranks`` rows (distinct values with copies and positions).
+
+    Two aggregations over the distinct values: quartiles, then whiskers (the
+    most extreme values inside the 1.5 x IQR fences) and the copies outside the
+    fences, which are exactly the values beyond the whiskers. ``ranked`` is
+    read twice; materialise it first.
+    """
+    q = _quantiles(ranked, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = q.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"))
-    s = F.col("stake")
-    with_f = year_end.join(F.broadcast(fences), "year")
-    whiskers = with_f.groupBy("year").agg(F.min(F.when(s >= F.col("_lf"), s)).alias("low"),
-                                          F.max(F.when(s <= F.col("_hf"), s)).alias("high"))
-    out = with_f.join(F.broadcast(whiskers), "year").groupBy("year", "q1", "median", "q3", "low", "high").agg(
-        F.count(F.when((s < F.col("low")) | (s > F.col("high")), 1)).alias("outliers"))
+    x = F.col("x")
+    out = ranked.join(F.broadcast(fences), "year").groupBy("year", "q1", "median", "q3").agg(
+        F.min(F.when(x >= F.col("_lf"), x)).alias("low"), F.max(F.when(x <= F.col("_hf"), x)).alias("high"),
+        F.sum(F.when((x < F.col("_lf")) | (x > F.col("_hf")), F.col("c")).otherwise(F.lit(0))).alias("outliers"))
     return out.select(F.col("year").cast("int"), "q1", "median", "q3", "low", "high", F.col("outliers").cast("long"))
 
 

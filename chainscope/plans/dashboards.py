@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
+from chainscope.functions.ranking import value_ranks
 from chainscope.operators import holdings as hops
 from chainscope.operators import shaping
 from chainscope.operators import stakes as st
@@ -16,8 +17,9 @@ DEFAULT_EVENTS = (("aurum-dollar", "2024-11-01"), ("wrapped-ether-x", "2024-12-0
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.running_stake(tables.read_table(spark, data_dir, "stake_snapshots",
-                                              ["stake_date", "user_address", "cumulative_stake"]))
+    """The dense stake panel, built from the snapshots' per-date amounts (checkpointed: read three times)."""
+    raw = tables.read_table(spark, data_dir, "stake_snapshots", ["stake_date", "user_address", "cumulative_stake"])
+    return st.running_stake(materialize(st.stake_amounts(raw)))
 
 
 def running_stake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def _year_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stake_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.stake_box_stats(_year_end(spark, data_dir))
+    """Box-plot numbers of year-end stakes; the per-year value ranks are checkpointed (read twice)."""
+    return st.box_stats(materialize(value_ranks(_year_end(spark, data_dir), ["year"], "stake")))
 
 
 def stake_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:

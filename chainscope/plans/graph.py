@@ -137,13 +137,14 @@ def links_in_window(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANG
 
 def neighborhood(spark: SparkSession, data_dir: str, seeds=("Credit",), hops: int = 1, start=RANGE[0],
                  end=RANGE[1]) -> DataFrame:
+    """Nodes within ``hops`` undirected hops of the seeds in the merged graph of [start, end)."""
     shared_dir(spark)
     return g.neighborhood(merge_snapshots(spark, data_dir, start, end), list(seeds), hops)
 
 
 def shared_exposure(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]) -> DataFrame:
     folder = Folder(spark, data_dir)
-    return g.shared_exposure(folder.holdings, folder.protocols, start, end)
+    return g.type_overlap(materialize(g.exposure_levels(folder.holdings, folder.protocols, start, end)))
 
 
 def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1],

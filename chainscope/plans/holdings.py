@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainscope.operators import dimension as dim
 from chainscope.operators import holdings as ops
-from chainscope.plans.common import holdings, protocols
+from chainscope.plans.common import holdings, materialize, protocols
 from chainscope.sources import tables
 
 
@@ -75,7 +75,8 @@ def token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.activity_matrix(holdings(spark, data_dir))
+    """Protocol x day entry counts; the per-day counts are checkpointed so holdings are scanned once."""
+    return ops.activity_grid(materialize(ops.daily_entries(holdings(spark, data_dir))))
 
 
 def approx_token_spread(spark: SparkSession, data_dir: str) -> DataFrame:
