@@ -286,3 +286,22 @@ def test_recode_event_log(spark):
     assert [(r.code, r.name, r.date) for r in rows] == [("S", "Success", dt.date(1957, 10, 4)),
                                                         ("X", "Other", dt.date(1958, 2, 1)),
                                                         ("Z", "Other", dt.date(1960, 1, 12))]
+
+
+def test_neighborhood_matches_brute_force(spark):
+    # Made-up graph: a chain, a branch, a self-loop, a repeated link and a node no seed reaches.
+    links = [("A", "B"), ("B", "C"), ("C", "D"), ("D", "E"), ("B", "F"), ("F", "F"), ("C", "B"), ("X", "Y"),
+             ("A", "B")]
+    merged = spark.createDataFrame([(s, t, 1.0, dt.date(2024, 1, 1)) for s, t in links],
+                                   "source string, target string, size double, last_day date")
+    adjacency = {}
+    for s, t in links:
+        adjacency.setdefault(s, set()).add(t)
+        adjacency.setdefault(t, set()).add(s)
+    for seeds, hops in ((["A"], 0), (["A"], 1), (["A"], 3), (["C", "Q"], 2), (["Y"], 5)):
+        want, frontier = {s: 0 for s in seeds if s in adjacency}, [s for s in seeds if s in adjacency]
+        for hop in range(1, hops + 1):
+            frontier = sorted({n for f in frontier for n in adjacency[f]} - set(want))
+            want.update({n: hop for n in frontier})
+        got = {r.node: r.distance for r in graph.neighborhood(merged, seeds, hops).collect()}
+        assert got == want, (seeds, hops)
