@@ -146,7 +146,37 @@ FROM chain_tvl_series
 WHERE regexp_full_match(tvl, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
 """
 
+# Year-end stakes over ten equal-width bins per year, empty bins included.
+STAKE_HISTOGRAM_10_SQL = "WITH y AS (" + YEAR_END_STAKE_SQL + """),
+st AS (SELECT year, MIN(stake) AS lo, MAX(stake) AS hi FROM y GROUP BY 1),
+b AS (SELECT y.year, CASE WHEN st.hi = st.lo THEN 0
+                          ELSE LEAST(CAST(floor((y.stake - st.lo) / ((st.hi - st.lo) / 10.0)) AS INTEGER), 9) END AS bin
+      FROM y JOIN st ON y.year = st.year),
+g AS (SELECT st.year, CAST(r.range AS INTEGER) AS bin, st.lo, st.hi FROM st CROSS JOIN range(10) r)
+SELECT g.year, g.bin, g.lo + g.bin * ((g.hi - g.lo) / 10.0) AS lower, COUNT(b.bin) AS count
+FROM g LEFT JOIN b ON b.year = g.year AND b.bin = g.bin
+GROUP BY g.year, g.bin, g.lo, g.hi
+"""
+
+# The all-chain series of 2024 by 0-based month and day of month.
+CALENDAR_GRID_ALL_CHAINS_2024_SQL = "WITH s AS (" + READ_CHAIN_TVL_SQL + """)
+SELECT CAST(month(date) - 1 AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day, tvl
+FROM s WHERE chain IS NULL AND year(date) = 2024
+"""
+
+# One point per (coin, epoch-ms time), from the latest fetch holding it.
+READ_PRICE_HISTORY_SQL = """
+WITH pts AS (SELECT coin_id, fetched_at, unnest(prices) AS p FROM price_feeds),
+ranked AS (SELECT coin_id, make_timestamp(CAST(trunc(p[1]) AS BIGINT) * 1000) AS ts, p[2] AS price,
+                  row_number() OVER (PARTITION BY coin_id, CAST(trunc(p[1]) AS BIGINT) ORDER BY fetched_at DESC) AS rn
+           FROM pts)
+SELECT coin_id, ts, price FROM ranked WHERE rn = 1
+"""
+
 REFERENCE_SQL = {
+    "stake_histogram": STAKE_HISTOGRAM_10_SQL,
+    "calendar_grid": CALENDAR_GRID_ALL_CHAINS_2024_SQL,
+    "read_price_history": READ_PRICE_HISTORY_SQL,
     "running_stake": RUNNING_STAKE_SQL,
     "year_end_stake": YEAR_END_STAKE_SQL,
     "stake_gini": STAKE_GINI_SQL,
