@@ -11,6 +11,7 @@ from chainscope.operators import holdings as hops
 from chainscope.operators import shaping
 from chainscope.operators import stakes as st
 from chainscope.plans.common import Folder, materialize, protocols
+from chainscope.plans.holdings import PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL, ROLLUP_HOLDINGS_MONTHLY_SQL
 from chainscope.sources import market, tables
 
 DEFAULT_EVENTS = (("aurum-dollar", "2024-11-01"), ("wrapped-ether-x", "2024-12-01"))
@@ -173,7 +174,51 @@ ranked AS (SELECT coin_id, make_timestamp(CAST(trunc(p[1]) AS BIGINT) * 1000) AS
 SELECT coin_id, ts, price FROM ranked WHERE rn = 1
 """
 
+# Top ten protocols per month by summed monthly-average USD, with the previous month's value.
+RANK_PER_PERIOD_10_SQL = "WITH r AS (" + ROLLUP_HOLDINGS_MONTHLY_SQL + """),
+v AS (SELECT aggregated_date, protocol_name, SUM(CASE WHEN isnan(usd) THEN 0 ELSE usd END) AS value FROM r GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY aggregated_date ORDER BY value DESC, protocol_name) - 1 AS rank FROM v)
+SELECT k.aggregated_date, k.protocol_name, k.value, CAST(k.rank AS INTEGER) AS rank, COALESCE(p.value, 0.0) AS previous
+FROM k LEFT JOIN v p
+  ON p.protocol_name = k.protocol_name AND p.aggregated_date = CAST(k.aggregated_date - INTERVAL 1 MONTH AS DATE)
+WHERE k.rank < 10
+"""
+
+# Stacked bounds per month, protocols ordered by their peak month (earliest on ties), then name.
+STACK_SERIES_SQL = "WITH r AS (" + ROLLUP_HOLDINGS_MONTHLY_SQL + """),
+v AS (SELECT aggregated_date, protocol_name, SUM(usd) AS value FROM r GROUP BY 1, 2),
+pk AS (SELECT protocol_name, aggregated_date AS peak
+       FROM (SELECT *, row_number() OVER (PARTITION BY protocol_name ORDER BY value DESC, aggregated_date) AS rn FROM v)
+       WHERE rn = 1),
+o AS (SELECT protocol_name, row_number() OVER (ORDER BY peak, protocol_name) AS pos FROM pk),
+s AS (SELECT v.aggregated_date, v.protocol_name, v.value,
+             COALESCE(SUM(v.value) OVER (PARTITION BY v.aggregated_date ORDER BY o.pos
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lower
+      FROM v JOIN o ON v.protocol_name = o.protocol_name)
+SELECT aggregated_date, protocol_name, value, lower, lower + value AS upper FROM s
+"""
+
+# Aurum Lend's 20 largest tokens by all-time USD, the rest folded into Other, per month.
+TOP_TOKENS_AURUM_LEND_20_SQL = "WITH r AS (" + PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL + """),
+t AS (SELECT token_name FROM r GROUP BY 1 ORDER BY SUM(usd) DESC, token_name LIMIT 20)
+SELECT aggregated_date, CASE WHEN token_name IN (SELECT token_name FROM t) THEN token_name ELSE 'Other' END AS token_name,
+       SUM(usd) AS usd
+FROM r GROUP BY 1, 2
+"""
+
+# The first five addresses by name keep their panel stake; the rest are summed as Other.
+TOP_ADDRESSES_5_SQL = "WITH panel AS (" + RUNNING_STAKE_SQL + """),
+named AS (SELECT DISTINCT user_address FROM panel ORDER BY user_address LIMIT 5)
+SELECT stake_date, CASE WHEN user_address IN (SELECT user_address FROM named) THEN user_address ELSE 'Other' END
+       AS user_address, SUM(stake) AS stake
+FROM panel GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "rank_per_period": RANK_PER_PERIOD_10_SQL,
+    "stack_series": STACK_SERIES_SQL,
+    "top_tokens_with_other": TOP_TOKENS_AURUM_LEND_20_SQL,
+    "top_addresses_with_other": TOP_ADDRESSES_5_SQL,
     "stake_histogram": STAKE_HISTOGRAM_10_SQL,
     "calendar_grid": CALENDAR_GRID_ALL_CHAINS_2024_SQL,
     "read_price_history": READ_PRICE_HISTORY_SQL,

@@ -246,18 +246,17 @@ SELECT DISTINCT name, CASE WHEN isnan(mcap) THEN NULL ELSE mcap END AS mcap FROM
 ORDER BY mcap DESC NULLS LAST, name
 """
 
-# Top ten protocols per month by summed monthly-average USD, with the previous month's value.
-RANK_PER_PERIOD_10_SQL = "WITH r AS (" + ROLLUP_HOLDINGS_MONTHLY_SQL + """),
-v AS (SELECT aggregated_date, protocol_name, SUM(CASE WHEN isnan(usd) THEN 0 ELSE usd END) AS value FROM r GROUP BY 1, 2),
-k AS (SELECT *, row_number() OVER (PARTITION BY aggregated_date ORDER BY value DESC, protocol_name) - 1 AS rank FROM v)
-SELECT k.aggregated_date, k.protocol_name, k.value, CAST(k.rank AS INTEGER) AS rank, COALESCE(p.value, 0.0) AS previous
-FROM k LEFT JOIN v p
-  ON p.protocol_name = k.protocol_name AND p.aggregated_date = CAST(k.aggregated_date - INTERVAL 1 MONTH AS DATE)
-WHERE k.rank < 10
+# Root, type and protocol totals of USDX's latest monthly distribution.
+HIERARCHY_TOTALS_USDX_SQL = "WITH r AS (" + TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL + """),
+l AS (SELECT * FROM r WHERE aggregated_date = (SELECT MAX(aggregated_date) FROM r))
+SELECT CAST(0 AS INTEGER) AS level, CAST(NULL AS VARCHAR) AS type, CAST(NULL AS VARCHAR) AS protocol_name,
+       SUM(usd) AS usd FROM l
+UNION ALL SELECT 1, type, NULL, SUM(usd) FROM l GROUP BY type
+UNION ALL SELECT 2, type, protocol_name, SUM(usd) FROM l GROUP BY type, protocol_name
 """
 
 REFERENCE_SQL = {
-    "rank_per_period": RANK_PER_PERIOD_10_SQL,
+    "hierarchy_totals": HIERARCHY_TOTALS_USDX_SQL,
     "rollup_holdings": ROLLUP_HOLDINGS_MONTHLY_SQL,
     "token_distribution": TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL,
     "token_distribution_sums": TOKEN_DISTRIBUTION_SUMS_USDX_MONTHLY_SQL,
