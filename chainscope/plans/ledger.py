@@ -195,7 +195,50 @@ WHERE address_from <> '0x0000000000000000000000000000000000000000'
   AND address_to <> '0x0000000000000000000000000000000000000000'
 """
 
+# Price, holders, market values, value per holder and the 90/10 wealth ratio per asset with holders.
+WEALTH_SUMMARY_SQL = "WITH w AS (" + WEALTH_RATIO_90_10_SQL + """)
+SELECT w.asset, q.current_price AS price, w.holders, q.current_price * q.total_supply AS market_value_total,
+       q.current_price * q.circulating_supply AS market_value_circulating,
+       q.current_price * q.circulating_supply / w.holders AS value_per_holder, w.ratio
+FROM w LEFT JOIN asset_quotes q ON q.coin_id = w.asset
+"""
+
+# The 20 largest holders per asset valued in USD, with shares of market value and their running total.
+VALUE_HOLDINGS_20_SQL = "WITH t AS (" + TOP_20_HOLDERS_SQL + """),
+u AS (SELECT t.asset, t.rank, t.address, q.current_price AS price, q.total_supply, q.circulating_supply,
+             round_even(CAST(t.balance AS DOUBLE) / power(10.0, COALESCE(q.decimals, 18)) * q.current_price, 2) AS usd
+      FROM t LEFT JOIN asset_quotes q ON q.coin_id = t.asset),
+v AS (SELECT asset, rank, address, usd,
+             CASE WHEN price <> 0 AND total_supply <> 0 THEN round_even(usd / (price * total_supply) * 100, 2) END
+               AS pct_total,
+             CASE WHEN price <> 0 AND circulating_supply <> 0
+                  THEN round_even(usd / (price * circulating_supply) * 100, 2) END AS pct_circulating
+      FROM u)
+SELECT *, SUM(pct_total) OVER (PARTITION BY asset ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          AS cum_pct_total
+FROM v
+"""
+
+# Holders per left-closed token-unit bin with edges 0, 1, 10, ..., 10^6, infinity; empty bins included.
+HOLDER_PYRAMID_TOKEN_SQL = _HOLDERS + """,
+u AS (SELECT h.asset, CAST(h.balance AS DOUBLE) / power(10.0, COALESCE(q.decimals, 18)) AS units
+      FROM holders h LEFT JOIN asset_quotes q ON q.coin_id = h.asset),
+e AS (SELECT * FROM (VALUES (0, 0.0, 1.0), (1, 1.0, 10.0), (2, 10.0, 100.0), (3, 100.0, 1000.0),
+                            (4, 1000.0, 10000.0), (5, 10000.0, 100000.0), (6, 100000.0, 1000000.0),
+                            (7, 1000000.0, 'inf'::DOUBLE)) AS e(bin, lower, upper)),
+tot AS (SELECT asset, COUNT(*) AS all_h, SUM(units) AS all_amt FROM u GROUP BY 1),
+per AS (SELECT u.asset, e.bin, COUNT(*) AS h, SUM(u.units) AS amt
+        FROM u JOIN e ON u.units >= e.lower AND u.units < e.upper GROUP BY 1, 2)
+SELECT tot.asset, e.bin, e.lower, COALESCE(per.h, 0) AS holders, COALESCE(per.amt, 0.0) AS amount,
+       COALESCE(per.h, 0) / tot.all_h * 100 AS pct_holders,
+       CASE WHEN tot.all_amt <> 0 THEN COALESCE(per.amt, 0.0) / tot.all_amt * 100 END AS pct_amount
+FROM tot CROSS JOIN e LEFT JOIN per ON per.asset = tot.asset AND per.bin = e.bin
+"""
+
 REFERENCE_SQL = {
+    "wealth_summary": WEALTH_SUMMARY_SQL,
+    "value_holdings": VALUE_HOLDINGS_20_SQL,
+    "holder_pyramid": HOLDER_PYRAMID_TOKEN_SQL,
     "daily_net_flow": DAILY_NET_FLOW_SQL,
     "holders_as_of": HOLDERS_AS_OF_2024_06_30_SQL,
     "top_holders": TOP_20_HOLDERS_SQL,
