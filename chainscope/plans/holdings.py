@@ -255,7 +255,25 @@ UNION ALL SELECT 1, type, NULL, SUM(usd) FROM l GROUP BY type
 UNION ALL SELECT 2, type, protocol_name, SUM(usd) FROM l GROUP BY type, protocol_name
 """
 
+# Sum of the numeric values of a per-chain TVL dictionary written as text (None and nan count 0).
+_TVL_TEXT_SUM = ("COALESCE(list_sum(list_transform(regexp_extract_all({col}, "
+                 "':\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1), lambda x: CAST(x AS DOUBLE))), 0.0)")
+
+# The 50 protocol names with the largest summed TVL that have a usable address (that of their smallest id).
+TOP_PROTOCOLS_50_SQL = """
+WITH t AS (
+  SELECT name, id, CASE WHEN address IS NOT NULL AND address <> 'None' THEN address END AS address,
+         CASE WHEN current_chain_tvls IS NOT NULL THEN """ + _TVL_TEXT_SUM.format(col="current_chain_tvls") + """
+              ELSE """ + _TVL_TEXT_SUM.format(col="chain_tvls") + """ END AS total_tvl
+  FROM protocol_headers),
+g AS (SELECT name, SUM(total_tvl) AS tvl, arg_min(address, id) FILTER (WHERE address IS NOT NULL) AS address
+      FROM t GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY tvl DESC, name) AS INTEGER) AS rank, name, tvl, address
+FROM g WHERE address IS NOT NULL ORDER BY tvl DESC, name LIMIT 50
+"""
+
 REFERENCE_SQL = {
+    "top_protocols": TOP_PROTOCOLS_50_SQL,
     "hierarchy_totals": HIERARCHY_TOTALS_USDX_SQL,
     "rollup_holdings": ROLLUP_HOLDINGS_MONTHLY_SQL,
     "token_distribution": TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL,
