@@ -259,6 +259,27 @@ UNION ALL SELECT 2, type, protocol_name, SUM(usd) FROM l GROUP BY type, protocol
 _TVL_TEXT_SUM = ("COALESCE(list_sum(list_transform(regexp_extract_all({col}, "
                  "':\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1), lambda x: CAST(x AS DOUBLE))), 0.0)")
 
+# The cleaned protocol dimension as a CTE named dim. The per-chain TVL texts of the tables are well-formed
+# dictionaries (values are numbers, None or nan), so summing the numbers after each colon gives total_tvl.
+DIMENSION_CTE_SQL = """
+WITH dim AS (
+  SELECT ph.id, ph.name, ph.slug, ph.category, COALESCE(ct.type, 'default') AS type,
+         CASE WHEN ph.symbol IN ('-', 'None') THEN NULL ELSE ph.symbol END AS symbol,
+         CASE WHEN ph.asset_token IN ('-', 'None') THEN NULL ELSE ph.asset_token END AS asset_token,
+         CASE WHEN ph.address = 'None' THEN NULL ELSE ph.address END AS address,
+         CASE WHEN isnan(ph.mcap) THEN NULL ELSE ph.mcap END AS mcap,
+         CASE WHEN ph.current_chain_tvls IS NOT NULL THEN """ + _TVL_TEXT_SUM.format(col="ph.current_chain_tvls") + """
+              ELSE """ + _TVL_TEXT_SUM.format(col="ph.chain_tvls") + """ END AS total_tvl
+  FROM protocol_headers ph LEFT JOIN category_types ct ON ph.category = ct.category)
+"""
+
+# Protocol total TVL rescaled into [5, 150].
+MINMAX_SCALE_SQL = DIMENSION_CTE_SQL + """, b AS (SELECT MIN(total_tvl) AS lo, MAX(total_tvl) AS hi FROM dim)
+SELECT id, total_tvl, CASE WHEN b.hi = b.lo THEN 150.0 ELSE 5.0 + (total_tvl - b.lo) / (b.hi - b.lo) * 145.0 END
+       AS scaled
+FROM dim CROSS JOIN b
+"""
+
 # The 50 protocol names with the largest summed TVL that have a usable address (that of their smallest id).
 TOP_PROTOCOLS_50_SQL = """
 WITH t AS (
@@ -274,6 +295,7 @@ FROM g WHERE address IS NOT NULL ORDER BY tvl DESC, name LIMIT 50
 
 REFERENCE_SQL = {
     "top_protocols": TOP_PROTOCOLS_50_SQL,
+    "minmax_scale": MINMAX_SCALE_SQL,
     "hierarchy_totals": HIERARCHY_TOTALS_USDX_SQL,
     "rollup_holdings": ROLLUP_HOLDINGS_MONTHLY_SQL,
     "token_distribution": TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainscope.plans.common import Folder
+from chainscope.plans.holdings import DIMENSION_CTE_SQL
 from chainscope.session import shared_dir
 from chainscope.sources import sinks
 
@@ -62,3 +63,26 @@ def build_token_map(spark: SparkSession, data_dir: str, store: str | None = None
         elif not sinks.exists(spark, path):
             sinks.create_if_absent(build(), path)
     return spark.read.parquet(f"{root}/tokens")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+# Each asset token or symbol -> the protocol with the smallest total_tvl carrying it (ties: greatest id).
+SYMBOL_INDEX_SQL = DIMENSION_CTE_SQL + """,
+v AS (SELECT asset_token AS symbol, id, total_tvl FROM dim WHERE asset_token IS NOT NULL
+      UNION ALL SELECT symbol, id, total_tvl FROM dim WHERE symbol IS NOT NULL)
+SELECT symbol, id FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY total_tvl, id DESC) AS rn FROM v)
+WHERE rn = 1
+"""
+
+# Class and row frequency of every held token name, first matching rule.
+CLASSIFY_TOKENS_SQL = "WITH si AS (" + SYMBOL_INDEX_SQL + """),
+f AS (SELECT token_name, COUNT(*) AS frequency FROM holdings WHERE token_name IS NOT NULL GROUP BY 1)
+SELECT f.token_name,
+       CASE WHEN si.id IS NOT NULL THEN 'MAP' WHEN contains(f.token_name, 'LP') THEN 'LP'
+            WHEN contains(f.token_name, 'UNKNOWN') THEN 'UNKNOWN' WHEN contains(f.token_name, '-') THEN 'OTHER'
+            ELSE 'PRIMARY' END AS class,
+       si.id, f.frequency
+FROM f LEFT JOIN si ON si.symbol = f.token_name
+"""
+
+REFERENCE_SQL = {"symbol_index": SYMBOL_INDEX_SQL, "classify_tokens": CLASSIFY_TOKENS_SQL}

@@ -6,11 +6,11 @@ states what the job returns with its default parameters.
 
 from __future__ import annotations
 
-from chainscope.plans import dashboards, holdings, ingest, ledger
+from chainscope.plans import dashboards, holdings, ingest, ledger, resolution
 
 
 def reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (holdings, ledger, dashboards, ingest):
+    for module in (holdings, ledger, dashboards, ingest, resolution):
         out.update(module.REFERENCE_SQL)
     return out
