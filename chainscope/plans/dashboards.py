@@ -214,7 +214,20 @@ SELECT stake_date, CASE WHEN user_address IN (SELECT user_address FROM named) TH
 FROM panel GROUP BY 1, 2
 """
 
+# The first falling price point from five days before each default event.
+FIRST_DROP_NEAR_EVENT_SQL = "WITH p AS (" + READ_PRICE_HISTORY_SQL + """),
+ev AS (SELECT * FROM (VALUES ('aurum-dollar', DATE '2024-11-01'), ('wrapped-ether-x', DATE '2024-12-01'))
+       AS ev(coin_id, event_date)),
+c AS (SELECT ev.coin_id, ev.event_date, p.ts, p.price,
+             lead(p.price) OVER (PARTITION BY ev.coin_id, ev.event_date ORDER BY p.ts) AS nxt
+      FROM ev JOIN p ON p.coin_id = ev.coin_id AND p.price IS NOT NULL
+                    AND p.ts >= CAST(ev.event_date - INTERVAL 5 DAY AS TIMESTAMP)),
+d AS (SELECT *, row_number() OVER (PARTITION BY coin_id, event_date ORDER BY ts) AS rn FROM c WHERE nxt < price)
+SELECT coin_id, event_date, ts AS drop_ts, ts + INTERVAL 1 DAY AS until_ts, price FROM d WHERE rn = 1
+"""
+
 REFERENCE_SQL = {
+    "first_drop_near_event": FIRST_DROP_NEAR_EVENT_SQL,
     "rank_per_period": RANK_PER_PERIOD_10_SQL,
     "stack_series": STACK_SERIES_SQL,
     "top_tokens_with_other": TOP_TOKENS_AURUM_LEND_20_SQL,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainscope.operators import inequality as ineq
 from chainscope.operators import ledger as led
 from chainscope.operators.dimension import top_protocols as top_protocol_names
+from chainscope.plans.holdings import TOP_PROTOCOLS_50_SQL
 from chainscope.sources import tables
 from chainscope.sources import transfers as tr
 
@@ -235,7 +236,22 @@ SELECT tot.asset, e.bin, e.lower, COALESCE(per.h, 0) AS holders, COALESCE(per.am
 FROM tot CROSS JOIN e LEFT JOIN per ON per.asset = tot.asset AND per.bin = e.bin
 """
 
+# Price and supplies of every asset in the ledger, null where the quotes lack it.
+READ_MARKET_QUOTES_SQL = """
+SELECT w.coin_id, q.current_price, q.circulating_supply, q.total_supply
+FROM (SELECT DISTINCT asset AS coin_id FROM token_transfers) w LEFT JOIN asset_quotes q ON q.coin_id = w.coin_id
+"""
+
+# The top protocols' names resolved to quote ids by case-insensitive name (greatest id), else the name itself.
+RESOLVE_TOP_PROTOCOL_IDS_SQL = "WITH tp AS (" + TOP_PROTOCOLS_50_SQL + """),
+d AS (SELECT lower(name) AS lname, MAX(coin_id) AS coin_id FROM asset_quotes GROUP BY 1)
+SELECT n.name, COALESCE(d.coin_id, n.name) AS coin_id
+FROM (SELECT DISTINCT name FROM tp) n LEFT JOIN d ON d.lname = lower(n.name)
+"""
+
 REFERENCE_SQL = {
+    "read_market_quotes": READ_MARKET_QUOTES_SQL,
+    "resolve_asset_ids": RESOLVE_TOP_PROTOCOL_IDS_SQL,
     "wealth_summary": WEALTH_SUMMARY_SQL,
     "value_holdings": VALUE_HOLDINGS_20_SQL,
     "holder_pyramid": HOLDER_PYRAMID_TOKEN_SQL,

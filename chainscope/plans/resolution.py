@@ -85,4 +85,21 @@ SELECT f.token_name,
 FROM f LEFT JOIN si ON si.symbol = f.token_name
 """
 
-REFERENCE_SQL = {"symbol_index": SYMBOL_INDEX_SQL, "classify_tokens": CLASSIFY_TOKENS_SQL}
+# PRIMARY tokens resolved through the override list to the largest namesake protocol; node names for all tokens.
+APPLY_ISSUER_OVERRIDES_SQL = "WITH ct AS (" + CLASSIFY_TOKENS_SQL + """),
+ns AS (""" + DIMENSION_CTE_SQL + """
+       SELECT name AS protocol_name, id
+       FROM (SELECT name, id, row_number() OVER (PARTITION BY name ORDER BY total_tvl DESC, id) AS rn FROM dim)
+       WHERE rn = 1),
+ov AS (SELECT o.token_name, ns.id AS ov_id FROM issuer_overrides o LEFT JOIN ns ON ns.protocol_name = o.protocol_name),
+r AS (SELECT ct.token_name, ct.class,
+             CASE WHEN ct.class = 'MAP' THEN ct.id WHEN ct.class = 'PRIMARY' THEN ov.ov_id END AS id
+      FROM ct LEFT JOIN ov ON ov.token_name = ct.token_name)
+SELECT token_name, class, id,
+       CASE WHEN id IS NOT NULL THEN id WHEN class = 'PRIMARY' THEN token_name ELSE class END AS node,
+       id IS NOT NULL AS resolved
+FROM r
+"""
+
+REFERENCE_SQL = {"symbol_index": SYMBOL_INDEX_SQL, "classify_tokens": CLASSIFY_TOKENS_SQL,
+                 "apply_issuer_overrides": APPLY_ISSUER_OVERRIDES_SQL}
