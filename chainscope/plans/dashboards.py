@@ -226,7 +226,34 @@ d AS (SELECT *, row_number() OVER (PARTITION BY coin_id, event_date ORDER BY ts)
 SELECT coin_id, event_date, ts AS drop_ts, ts + INTERVAL 1 DAY AS until_ts, price FROM d WHERE rn = 1
 """
 
+# Quartiles (linear between order statistics), 1.5 x IQR whiskers and outlier counts of year-end stakes.
+STAKE_BOX_STATS_SQL = "WITH y AS (" + YEAR_END_STAKE_SQL + """),
+q AS (SELECT year, quantile_cont(stake, 0.25) AS q1, quantile_cont(stake, 0.5) AS median,
+             quantile_cont(stake, 0.75) AS q3 FROM y GROUP BY year),
+w AS (SELECT q.year, q.q1, q.median, q.q3,
+             MIN(CASE WHEN y.stake >= q.q1 - 1.5 * (q.q3 - q.q1) THEN y.stake END) AS low,
+             MAX(CASE WHEN y.stake <= q.q3 + 1.5 * (q.q3 - q.q1) THEN y.stake END) AS high
+      FROM q JOIN y ON y.year = q.year GROUP BY 1, 2, 3, 4)
+SELECT w.year, w.q1, w.median, w.q3, w.low, w.high,
+       COUNT(CASE WHEN y.stake < w.low OR y.stake > w.high THEN 1 END) AS outliers
+FROM w JOIN y ON y.year = w.year GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+# Gaussian kernel density of year-end stakes on 100 even points per year (bandwidth sd * n^-1/5).
+STAKE_DENSITY_100_SQL = "WITH y AS (" + YEAR_END_STAKE_SQL + """),
+st AS (SELECT year, COUNT(*) AS n, MIN(stake) AS lo, MAX(stake) AS hi, stddev_samp(stake) AS sd
+       FROM y GROUP BY year HAVING COUNT(*) >= 2 AND MAX(stake) > MIN(stake)),
+g AS (SELECT year, n, sd * power(n, -0.2) AS h, CAST(r.range AS INTEGER) AS point,
+             CASE WHEN r.range = 99 THEN hi ELSE lo + r.range * ((hi - lo) / 99) END AS x
+      FROM st CROSS JOIN range(100) r)
+SELECT g.year, g.point, g.x,
+       SUM(exp(-power(g.x - y.stake, 2) / (2 * g.h * g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN y ON y.year = g.year GROUP BY g.year, g.point, g.x, g.n, g.h
+"""
+
 REFERENCE_SQL = {
+    "stake_box_stats": STAKE_BOX_STATS_SQL,
+    "stake_density": STAKE_DENSITY_100_SQL,
     "first_drop_near_event": FIRST_DROP_NEAR_EVENT_SQL,
     "rank_per_period": RANK_PER_PERIOD_10_SQL,
     "stack_series": STACK_SERIES_SQL,
