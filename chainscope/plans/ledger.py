@@ -249,7 +249,34 @@ SELECT n.name, COALESCE(d.coin_id, n.name) AS coin_id
 FROM (SELECT DISTINCT name FROM tp) n LEFT JOIN d ON d.lname = lower(n.name)
 """
 
+# The typed ledger: each block's rows from the greatest page holding it.
+_LAST_PAGE_ROWS = """
+WITH raw AS (
+  SELECT *, MAX(page) OVER (PARTITION BY asset, block_number) AS last_page FROM token_transfers)
+"""
+
+READ_TRANSFER_PAGES_SQL = _LAST_PAGE_ROWS + """
+SELECT asset, CAST(page AS INTEGER) AS page, TRY_CAST(block_number AS BIGINT) AS block_number,
+       TRY_CAST(time_stamp AS BIGINT) AS time_stamp,
+       DATE '1970-01-01' + CAST(floor(TRY_CAST(time_stamp AS BIGINT) / 86400) AS INTEGER) AS date,
+       TRY_CAST(transaction_index AS BIGINT) AS transaction_index, tx_hash,
+       lower(from_addr) AS address_from, lower(to_addr) AS address_to,
+       CASE WHEN regexp_full_match(value, '[0-9]{1,38}') THEN CAST(value AS DECIMAL(38,0)) END AS amount,
+       TRY_CAST(gas AS BIGINT) AS gas, TRY_CAST(gas_price AS BIGINT) AS gas_price,
+       TRY_CAST(gas_used AS BIGINT) AS gas_used, TRY_CAST(cumulative_gas_used AS BIGINT) AS cumulative_gas_used
+FROM raw WHERE page = last_page
+"""
+
+# Kept ledger rows whose raw value is not an exact integer amount, with that value.
+TRANSFER_AMOUNT_REJECTS_SQL = _LAST_PAGE_ROWS + """
+SELECT asset, page, TRY_CAST(block_number AS BIGINT) AS block_number, tx_hash, lower(from_addr) AS address_from,
+       lower(to_addr) AS address_to, value AS raw_value
+FROM raw WHERE page = last_page AND (value IS NULL OR NOT regexp_full_match(value, '[0-9]{1,38}'))
+"""
+
 REFERENCE_SQL = {
+    "read_transfer_pages": READ_TRANSFER_PAGES_SQL,
+    "transfer_amount_rejects": TRANSFER_AMOUNT_REJECTS_SQL,
     "read_market_quotes": READ_MARKET_QUOTES_SQL,
     "resolve_asset_ids": RESOLVE_TOP_PROTOCOL_IDS_SQL,
     "wealth_summary": WEALTH_SUMMARY_SQL,
