@@ -11,7 +11,8 @@ from chainscope.operators import holdings as hops
 from chainscope.operators import shaping
 from chainscope.operators import stakes as st
 from chainscope.plans.common import Folder, materialize, protocols
-from chainscope.plans.holdings import PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL, ROLLUP_HOLDINGS_MONTHLY_SQL
+from chainscope.plans.holdings import (PROTOCOL_HOLDINGS_AURUM_LEND_MONTHLY_SQL, ROLLUP_HOLDINGS_MONTHLY_SQL,
+                                      TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL)
 from chainscope.sources import market, tables
 
 DEFAULT_EVENTS = (("aurum-dollar", "2024-11-01"), ("wrapped-ether-x", "2024-12-01"))
@@ -251,7 +252,20 @@ SELECT g.year, g.point, g.x,
 FROM g JOIN y ON y.year = g.year GROUP BY g.year, g.point, g.x, g.n, g.h
 """
 
+# Latest USDX month: the top 10 types (rest "Combined type"), and in each the top 100 rows (rest "Others").
+NESTED_TOP_K_USDX_SQL = "WITH r AS (" + TOKEN_DISTRIBUTION_USDX_MONTHLY_SQL + """),
+l AS (SELECT * FROM r WHERE aggregated_date = (SELECT MAX(aggregated_date) FROM r)),
+kt AS (SELECT type FROM l GROUP BY type ORDER BY SUM(usd) DESC, type LIMIT 10),
+g AS (SELECT l.*, COALESCE(kt.type, 'Combined type') AS grp FROM l LEFT JOIN kt ON l.type = kt.type),
+rk AS (SELECT *, row_number() OVER (PARTITION BY grp ORDER BY usd DESC, protocol_name ASC NULLS FIRST,
+                                   chain_name ASC NULLS FIRST, id ASC NULLS FIRST) AS rn FROM g)
+SELECT grp AS type, CASE WHEN rn <= 100 THEN concat_ws(' / ', protocol_name, chain_name) ELSE 'Others' END AS item,
+       SUM(usd) AS usd
+FROM rk GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "nested_top_k": NESTED_TOP_K_USDX_SQL,
     "stake_box_stats": STAKE_BOX_STATS_SQL,
     "stake_density": STAKE_DENSITY_100_SQL,
     "first_drop_near_event": FIRST_DROP_NEAR_EVENT_SQL,

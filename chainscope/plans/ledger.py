@@ -274,7 +274,27 @@ SELECT asset, page, TRY_CAST(block_number AS BIGINT) AS block_number, tx_hash, l
 FROM raw WHERE page = last_page AND (value IS NULL OR NOT regexp_full_match(value, '[0-9]{1,38}'))
 """
 
+# Gini of positive balances per asset for each day of 2024-01-01..2024-12-30; a balance holds from the day
+# of its change until the next change.
+DAILY_GINI_2024_SQL = _LEDGER + """,
+flows AS (SELECT asset, address, date, SUM(inflow) - SUM(outflow) AS net FROM legs WHERE date IS NOT NULL
+          GROUP BY 1, 2, 3),
+spans AS (SELECT asset, address, date AS d0, lead(date) OVER (PARTITION BY asset, address ORDER BY date) AS d1,
+                 SUM(net) OVER (PARTITION BY asset, address ORDER BY date ROWS UNBOUNDED PRECEDING) AS balance
+          FROM flows),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
+held AS (SELECT s.asset, days.day, CAST(s.balance AS DOUBLE) AS x FROM spans s
+         JOIN days ON days.day >= s.d0 AND (s.d1 IS NULL OR days.day < s.d1) WHERE s.balance > 0),
+g AS (SELECT asset, day, COUNT(*) AS holders,
+             2 * SUM(i * x) / (COUNT(*) * SUM(x)) - (COUNT(*) + 1.0) / COUNT(*) AS gini
+      FROM (SELECT *, row_number() OVER (PARTITION BY asset, day ORDER BY x) AS i FROM held) GROUP BY 1, 2)
+SELECT a.asset, days.day, COALESCE(g.holders, 0) AS holders, g.gini
+FROM (SELECT DISTINCT asset FROM token_transfers) a CROSS JOIN days
+LEFT JOIN g ON g.asset = a.asset AND g.day = days.day
+"""
+
 REFERENCE_SQL = {
+    "daily_gini": DAILY_GINI_2024_SQL,
     "read_transfer_pages": READ_TRANSFER_PAGES_SQL,
     "transfer_amount_rejects": TRANSFER_AMOUNT_REJECTS_SQL,
     "read_market_quotes": READ_MARKET_QUOTES_SQL,
