@@ -101,7 +101,7 @@ def clean_ledger(ledger: DataFrame, bytecode: DataFrame, as_of="2024-06-30", top
     holders = holders_as_of(ledger, as_of)
     tops = top_holders(holders, top)
     detected = (label_addresses(tops.select("asset", "address"), bytecode)
-                .filter(F.col("label") == "contract").select("asset", "address"))
+                .filter(F.col("label") == "contract").select("asset", "address").distinct())
     traced = _lowered(traceback)
     kept = exclude_transfers(ledger, traced)
     rebuilt = holders_as_of(kept, as_of)

@@ -293,7 +293,25 @@ FROM (SELECT DISTINCT asset FROM token_transfers) a CROSS JOIN days
 LEFT JOIN g ON g.asset = a.asset AND g.day = days.day
 """
 
+# Contracts (known bytecode other than 0x) among each asset's top 20 holders on 2024-06-30.
+_DETECTED_CONTRACTS = _HOLDERS + """,
+tops AS (SELECT asset, address FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY balance DESC, address) AS rk FROM holders) WHERE rk <= 20),
+detected AS (SELECT DISTINCT t.asset, t.address FROM tops t JOIN contract_code c ON lower(c.address) = t.address
+             WHERE c.code IS NOT NULL AND c.code <> '0x')
+"""
+
+# Holders on 2024-06-30 without the detected contracts (no traceback or excluded addresses).
+CLEAN_LEDGER_SQL = _DETECTED_CONTRACTS + """
+SELECT asset, address, balance FROM holders h
+WHERE NOT EXISTS (SELECT 1 FROM detected d WHERE d.asset = h.asset AND d.address = h.address)
+"""
+
+CLEAN_LEDGER_REMOVED_SQL = _DETECTED_CONTRACTS + "SELECT asset, address, 'detected' AS reason FROM detected"
+
 REFERENCE_SQL = {
+    "clean_ledger": CLEAN_LEDGER_SQL,
+    "clean_ledger_removed": CLEAN_LEDGER_REMOVED_SQL,
     "daily_gini": DAILY_GINI_2024_SQL,
     "read_transfer_pages": READ_TRANSFER_PAGES_SQL,
     "transfer_amount_rejects": TRANSFER_AMOUNT_REJECTS_SQL,
