@@ -101,5 +101,38 @@ SELECT token_name, class, id,
 FROM r
 """
 
+# Term weights of unresolved token names and protocol texts. A term is a maximal run of two or more Unicode
+# word characters (letters, marks, decimal digits, letter numbers, connector punctuation, zero-width joiners).
+TFIDF_VECTORS_SQL = "WITH ao AS (" + APPLY_ISSUER_OVERRIDES_SQL + """),
+pd AS (""" + DIMENSION_CTE_SQL + """
+       SELECT dim.id, concat_ws(' ', dim.name, dim.slug, dim.category, dim.symbol, ph.description) AS text
+       FROM dim JOIN protocol_headers ph ON ph.id = dim.id),
+docs AS (SELECT 'token' AS kind, token_name AS doc, token_name AS text FROM ao WHERE NOT resolved
+         UNION ALL SELECT 'protocol', id, text FROM pd),
+n AS (SELECT COUNT(*) AS n_docs FROM docs),
+tf AS (SELECT kind, doc, term, COUNT(*) AS tf FROM (
+         SELECT kind, doc,
+                unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{Nd}\\p{Nl}\\p{Pc}\\x{200C}\\x{200D}]{2,}')) AS term
+         FROM docs) GROUP BY 1, 2, 3),
+df AS (SELECT term, COUNT(*) AS df FROM tf GROUP BY 1),
+raw AS (SELECT tf.kind, tf.doc, tf.term, tf.tf * (ln((1 + n.n_docs) / (1.0 + df.df)) + 1) AS w
+        FROM tf JOIN df ON df.term = tf.term CROSS JOIN n)
+SELECT kind, doc, term, w / sqrt(SUM(w * w) OVER (PARTITION BY kind, doc)) AS weight FROM raw
+"""
+
+# Best protocol per unresolved token by cosine similarity (6 places), accepted at 0.2 or more; ties go to the
+# larger total TVL, then the smaller id.
+MATCH_TOKENS_SQL = "WITH v AS (" + TFIDF_VECTORS_SQL + """),
+d AS (""" + DIMENSION_CTE_SQL + """ SELECT id, total_tvl FROM dim),
+s AS (SELECT t.doc AS token_name, p.doc AS id, round(SUM(t.weight * p.weight), 6) AS score
+      FROM v t JOIN v p ON t.term = p.term AND t.kind = 'token' AND p.kind = 'protocol'
+      GROUP BY 1, 2)
+SELECT token_name, id, score FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY token_name ORDER BY score DESC, total_tvl DESC NULLS LAST, s.id) AS r
+  FROM s LEFT JOIN d ON d.id = s.id WHERE score >= 0.2)
+WHERE r = 1
+"""
+
 REFERENCE_SQL = {"symbol_index": SYMBOL_INDEX_SQL, "classify_tokens": CLASSIFY_TOKENS_SQL,
-                 "apply_issuer_overrides": APPLY_ISSUER_OVERRIDES_SQL}
+                 "apply_issuer_overrides": APPLY_ISSUER_OVERRIDES_SQL, "tfidf_vectors": TFIDF_VECTORS_SQL,
+                 "match_tokens": MATCH_TOKENS_SQL}
