@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chainscope.operators import graph as g
 from chainscope.operators import holdings as hops
 from chainscope.plans.common import Folder, materialize
+from chainscope.plans.holdings import PERIOD_CHANGE_DAILY_SQL, PROTOCOL_DIRECTORY_SQL
+from chainscope.plans.resolution import APPLY_ISSUER_OVERRIDES_SQL, MATCH_TOKENS_SQL
 from chainscope.session import shared_dir
 from chainscope.sources import sinks
 
@@ -161,3 +163,25 @@ def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RA
     stored = spark.read.parquet(f"{root}/links")
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     return stored.filter((F.col("day") >= lo) & (F.col("day") < hi)).select("day", "source", "target", "size")
+
+
+# Reference SQL (DuckDB) for the default parameters, over views named after the tables.
+# Edges of the daily change from 2024-06-03: the issuer is the resolved issuer's name (symbol index, override,
+# then fuzzy match), else the token's node, else UNKNOWN; a USD decrease runs holder -> issuer.
+FLOW_EDGES_SQL = "WITH pc AS (" + PERIOD_CHANGE_DAILY_SQL + """),
+ao AS (""" + APPLY_ISSUER_OVERRIDES_SQL + """),
+mt AS (""" + MATCH_TOKENS_SQL + """),
+dir AS (""" + PROTOCOL_DIRECTORY_SQL + """),
+tm AS (SELECT ao.token_name, COALESCE(ao.id, mt.id) AS issuer_id, ao.node
+       FROM ao LEFT JOIN mt ON mt.token_name = ao.token_name),
+e AS (SELECT pc.*, tm.issuer_id,
+             COALESCE(CASE WHEN tm.issuer_id IS NOT NULL THEN dir.name END, tm.node, 'UNKNOWN') AS issuer
+      FROM pc LEFT JOIN tm ON tm.token_name = pc.token_name LEFT JOIN dir ON dir.id = tm.issuer_id)
+SELECT CASE WHEN usd_change < 0 THEN protocol_name ELSE issuer END AS source,
+       CASE WHEN usd_change < 0 THEN issuer ELSE protocol_name END AS target,
+       chain_name, token_name, id AS holder_id, issuer_id, abs(usd_change) AS usd, abs(qty_change) AS qty,
+       usd AS holder_usd, qty AS holder_qty
+FROM e
+"""
+
+REFERENCE_SQL = {"flow_edges": FLOW_EDGES_SQL}
