@@ -55,8 +55,9 @@ def apply_issuer_overrides(tokens: DataFrame, overrides: DataFrame, protocols: D
     PRIMARY, else the class name.
     """
     by_name = _best_namesake(protocols)
-    ov = F.broadcast(overrides.select("token_name", "protocol_name")).join(by_name, "protocol_name", "left") \
+    ov = overrides.select("token_name", "protocol_name").join(by_name, "protocol_name", "left") \
         .select("token_name", "_ov_id")
+    # No hint: adaptive execution broadcasts the override list when its measured size allows.
     joined = tokens.join(ov, "token_name", "left")
     resolved_id = F.when(F.col("class") == "MAP", F.col("id")).when(F.col("class") == "PRIMARY", F.col("_ov_id"))
     node = (F.when(resolved_id.isNotNull(), resolved_id)
