@@ -20,16 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainscope.session import shared_dir
+
 # Buckets per factor e of value: bucket = floor(ln(x) * BUCKETS_PER_E). Monotone in x.
 BUCKETS_PER_E = 64
 
 
 def global_dense_rank(df: DataFrame, column: str, out: str = "rank0", partitions: int | None = None) -> DataFrame:
-    """Distinct values of ``column`` with their 0-based rank in ascending order."""
+    """Distinct values of ``column`` with their 0-based rank in ascending order.
+
+    The ranges are checkpointed: they are read twice, and drawn anew they could differ.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.select(column).distinct().repartitionByRange(n, F.col(column))
               .withColumn("_pid", F.spark_partition_id()))
+    shared_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
                            .alias("_off"))

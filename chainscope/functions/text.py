@@ -25,10 +25,12 @@ def dict_value_sum(text: Column) -> Column:
     """Sum of the values of a chain -> number dictionary written as text.
 
     Accepts single or double quotes and Python's ``None`` / ``nan`` values
-    (counted as 0). Null, empty or unparsable text gives 0.
+    (counted as 0). Null, empty or unparsable text gives 0, also if only
+    something after the dictionary is wrong.
     """
     cleaned = F.regexp_replace(text, r"(:\s*)(None|nan|NaN|-?inf|-?Infinity)\b", "$1null")
-    parsed = F.from_json(cleaned, "map<string,double>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    whole = F.when(cleaned.rlike(r"^\s*\{[^{}]*\}\s*$"), cleaned)
+    parsed = F.from_json(whole, "map<string,double>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     total = F.aggregate(F.map_values(parsed), F.lit(0.0).cast("double"),
                         lambda acc, x: acc + F.coalesce(nan_to_null(x), F.lit(0.0)))
     return F.coalesce(total, F.lit(0.0))

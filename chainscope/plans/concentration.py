@@ -37,14 +37,15 @@ def concentration_report(spark: SparkSession, data_dir: str, as_of="2024-06-30",
     assets = ids.join(listed.distinct(), "coin_id") \
         .select(F.col("coin_id").alias("asset"), F.col("name").alias("protocol_name"), F.col("rank").alias("protocol_rank"))
     scoped = materialize(raw.join(F.broadcast(assets.select("asset")), "asset", "left_semi"))
-    balances, _ = led.clean_ledger(scoped, bytecode(spark, data_dir), as_of, top)
+    balances, removed = led.clean_ledger(scoped, bytecode(spark, data_dir), as_of, top)
     balances = materialize(balances)
     pyramid = ineq.holder_pyramid(balances, q).groupBy("asset").agg(F.sort_array(F.collect_list(
         F.struct("bin", "lower", "holders", "amount", "pct_holders", "pct_amount"))).alias("pyramid"))
     valued = ineq.value_holdings(led.top_holders(balances, top), q).groupBy("asset").agg(F.sort_array(
         F.collect_list(F.struct("rank", "address", "usd", "pct_total", "pct_circulating", "cum_pct_total")))
         .alias("top_holders"))
-    series = ineq.daily_gini(led.daily_net_flow(scoped), start, end).groupBy("asset").agg(
+    flows = led.daily_net_flow(scoped).join(removed.select("asset", "address"), ["asset", "address"], "left_anti")
+    series = ineq.daily_gini(flows, start, end).groupBy("asset").agg(
         F.sort_array(F.collect_list(F.struct("day", "holders", "gini"))).alias("daily_gini"))
     summary = ineq.gini_by_group(balances, ["asset"])
     return (assets.join(summary, "asset", "left").join(pyramid, "asset", "left")

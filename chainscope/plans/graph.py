@@ -10,7 +10,7 @@ from chainscope.operators import holdings as hops
 from chainscope.plans.common import Folder, materialize
 from chainscope.plans.holdings import PERIOD_CHANGE_DAILY_SQL, PROTOCOL_DIRECTORY_SQL
 from chainscope.plans.resolution import APPLY_ISSUER_OVERRIDES_SQL, MATCH_TOKENS_SQL
-from chainscope.session import shared_dir
+from chainscope.session import input_store, shared_dir
 from chainscope.sources import sinks
 
 START = "2024-06-03"
@@ -75,8 +75,9 @@ def flow_network(spark: SparkSession, data_dir: str, start=START, granularity: s
     folder = Folder(spark, data_dir)
     directory = folder.directory
     grouped = materialize(g.grouped_edges(_edges(folder, start, granularity), directory, level))
-    links = g.top_links(g.net_edges(g.category_links(grouped, mode)), top)
-    nodes = g.node_sizes(grouped, links, mode)
+    flows = g.category_links(grouped, mode)
+    links = g.top_links(g.net_edges(flows), top)
+    nodes = g.node_sizes(grouped, flows if top is None else links, mode)  # a group whose links cancel out is still a node
     if level == "type":
         nodes = nodes.withColumn("category", F.col("node"))
     else:
@@ -155,12 +156,18 @@ def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RA
 
     Nodes and links go to ``store/nodes`` and ``store/links`` partitioned by
     day with dynamic partition overwrite; returns the stored links of the range.
+    Each day also gets one row of nulls, which readers skip, so that a day
+    left without links replaces what was stored for it. ``store`` defaults to a folder that belongs to this data folder.
     """
-    root = (store or f"{shared_dir(spark)}/networks").rstrip("/")
+    root = (store or input_store(spark, "networks", data_dir)).rstrip("/")
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("day"))
     grouped, links = _daily(spark, data_dir, start, end, reused=True)
-    sinks.overwrite_partitions(g.net_edges(links, by=["day"]), f"{root}/links", ["day"])
-    sinks.overwrite_partitions(g.node_sizes(grouped, links, "usd", by=["day"]), f"{root}/nodes", ["day"])
-    stored = spark.read.parquet(f"{root}/links")
+    sinks.overwrite_partitions(
+        g.net_edges(links, by=["day"]).unionByName(days, allowMissingColumns=True), f"{root}/links", ["day"])
+    sinks.overwrite_partitions(
+        g.node_sizes(grouped, links, "usd", by=["day"]).unionByName(days, allowMissingColumns=True), f"{root}/nodes", ["day"])
+    stored = spark.read.parquet(f"{root}/links").filter(F.col("source").isNotNull())
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     return stored.filter((F.col("day") >= lo) & (F.col("day") < hi)).select("day", "source", "target", "size")
 

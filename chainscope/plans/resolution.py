@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainscope.plans.common import Folder
 from chainscope.plans.holdings import DIMENSION_CTE_SQL
-from chainscope.session import shared_dir
+from chainscope.session import input_store
 from chainscope.sources import sinks
 
 
@@ -50,9 +50,10 @@ def build_token_map(spark: SparkSession, data_dir: str, store: str | None = None
     """Run resolution and persist its three lookups (symbols, token map, directory) under ``store``.
 
     Existing tables are reused unless ``refresh``; returns the stored token map.
-    ``store`` defaults to a folder in the cluster's shared checkpoint location.
+    ``store`` defaults to a folder in the cluster's shared checkpoint location
+    that belongs to this data folder and threshold.
     """
-    root = (store or f"{shared_dir(spark)}/token_map").rstrip("/")
+    root = (store or input_store(spark, "token_map", data_dir, threshold)).rstrip("/")
     folder = Folder(spark, data_dir, threshold)
     outputs = {"symbols": lambda: folder.symbols, "tokens": lambda: folder.token_map,
                "directory": lambda: folder.directory}

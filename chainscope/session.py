@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -27,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
@@ -56,10 +58,15 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     path = tempfile.mkdtemp(prefix="chainscope-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
+def input_store(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The folder under the shared folder where a job keeps results for the same inputs (data folder, parameters)."""
+    key = hashlib.sha256("\n".join(str(i).rstrip("/") for i in inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{name}-{key}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark)

@@ -114,6 +114,6 @@ def read_network_snapshots(spark: SparkSession, root: str, start, end) -> tuple[
     lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
     in_range = (F.col("day") >= lo) & (F.col("day") <= hi)
     base = root.rstrip("/")
-    nodes = spark.read.parquet(f"{base}/nodes").filter(in_range)
-    links = spark.read.parquet(f"{base}/links").filter(in_range)
+    nodes = spark.read.parquet(f"{base}/nodes").filter(in_range & F.col("node").isNotNull())
+    links = spark.read.parquet(f"{base}/links").filter(in_range & F.col("source").isNotNull())
     return nodes, links

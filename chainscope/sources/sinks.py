@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# CSV values keep their outer spaces, which the writer trims by default.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,7 +88,7 @@ def export(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """CSV with a header, JSON lines or Parquet output."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.json(path)
     elif fmt == "parquet":
@@ -97,7 +101,7 @@ def export_chunked(df: DataFrame, path: str, max_rows: int = 100000, fmt: str =
     """Write files of at most ``max_rows`` rows each (each with its own header for CSV)."""
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", int(max_rows))
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

@@ -9,9 +9,7 @@ from chainscope.session import build_session
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=4, app="chainscope-tests")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = str(tmp_path_factory.mktemp("checkpoints"))
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
