@@ -8,7 +8,7 @@ reach the Parquet scan; the protocol dimension is joined after filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
@@ -101,6 +101,13 @@ def protocol_holdings(fact: DataFrame, dimension: DataFrame, protocol: str = "Au
     return rollup_holdings(fact, dimension, granularity, protocol=protocol)
 
 
+def protocol_holdings_sums(fact: DataFrame, dimension: DataFrame, protocol: str = "Aurum Lend",
+                           granularity: str = "monthly") -> DataFrame:
+    """The summed form of ``protocol_holdings``."""
+    return (rollup_holdings(fact, dimension, granularity, agg="sum", protocol=protocol)
+            .withColumnsRenamed({"qty": "total_quantity", "usd": "total_value_usd"}))
+
+
 def latest_period(rollup: DataFrame) -> DataFrame:
     """Rows of a rollup at its greatest ``aggregated_date`` (a one-row aggregate joined back)."""
     latest = rollup.agg(F.max("aggregated_date").alias("aggregated_date"))
@@ -140,6 +147,63 @@ def compare_months(fact: DataFrame, month1: tuple[int, int] = (2024, 5), month2:
             .drop("_n1", "_n2"))
 
 
+def status_of(before: Column, after: Column) -> Column:
+    """"opened" or "closed" for a series with rows at only one of two times, null otherwise."""
+    return F.when((before == 0) & (after > 0), "opened").when((before > 0) & (after == 0), "closed")
+
+
+def opened_closed_months(fact: DataFrame, month1: tuple[int, int] = (2024, 5),
+                         month2: tuple[int, int] = (2024, 6)) -> DataFrame:
+    """Series with rows in only one of two months, with their averages there; ``compare_months`` has the others."""
+    (lo1, hi1), (lo2, hi2) = dates.month_range(*month1), dates.month_range(*month2)
+    d = F.col("date")
+    in1, in2 = (d >= lo1) & (d < hi1), (d >= lo2) & (d < hi2)
+    return (fact.filter(in1 | in2).groupBy(*SERIES)
+            .agg(status_of(F.count(F.when(in1, 1)), F.count(F.when(in2, 1))).alias("status"),
+                 F.avg("quantity").alias("avg_quantity"), F.avg("value_usd").alias("avg_value_usd"))
+            .filter(F.col("status").isNotNull())
+            .select(*SERIES, "status", "avg_quantity", "avg_value_usd"))
+
+
+def opened_closed_positions(fact: DataFrame, dimension: DataFrame, start="2024-06-03",
+                            granularity: str = "daily") -> DataFrame:
+    """Series held at only one of ``start`` and one period later; ``period_change`` has the others."""
+    t0, t1 = dates.midnight_epoch(start), dates.midnight_epoch(dates.add_period(start, granularity))
+    df = enrich(positive(fact.filter(F.col("date").isin(t0, t1))), dimension)
+    at0, at1 = F.col("date") == t0, F.col("date") == t1
+    keys = ["id", "protocol_name", "category", "type", "chain_name", "token_name"]
+    agg = df.groupBy(*keys).agg(status_of(F.count(F.when(at0, 1)), F.count(F.when(at1, 1))).alias("status"),
+                                F.avg("quantity").alias("_q"), F.avg("value_usd").alias("_v"))
+    opened = F.col("status") == "opened"
+    return agg.filter(F.col("status").isNotNull()).select(
+        F.lit(dates.to_date(start)).alias("aggregated_date"), *keys, "status",
+        F.when(opened, 0.0).otherwise(F.col("_q")).alias("qty"), F.when(opened, 0.0).otherwise(F.col("_v")).alias("usd"),
+        F.when(opened, F.col("_q")).otherwise(-F.col("_q")).alias("qty_change"),
+        F.when(opened, F.col("_v")).otherwise(-F.col("_v")).alias("usd_change"))
+
+
+def audit_holdings(fact: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per protocol id of either table: rows loaded twice, rows without positive values, and days without rows.
+
+    Rows are first counted per id, series and instant, then per id and day, so
+    a protocol with many rows reaches the window over its days as one row a day.
+    """
+    accepted = F.coalesce((F.col("quantity") > 0) & ~F.isnan("quantity") & (F.col("value_usd") > 0) & ~F.isnan("value_usd"), F.lit(False))
+    points = fact.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("n"), F.count_if(~accepted).alias("r"))
+    days = points.groupBy("id", dates.epoch_day("date").alias("day")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("again"), F.sum("r").alias("r"))
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("id").orderBy("day"))) - 1
+    audited = days.withColumn("gap", F.coalesce(gap, F.lit(0))).groupBy("id").agg(
+        F.sum("n").alias("entries"), F.sum("again").alias("repeated"), F.sum("r").alias("rejected"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("gap").alias("missing_days"),
+        F.max("gap").cast("long").alias("longest_gap"))
+    known = headers.select("id").distinct().withColumn("known", F.lit(True))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return audited.join(known, "id", "full").select(
+        "id", F.coalesce("known", F.lit(False)).alias("known"), count("entries"), count("repeated"), count("rejected"),
+        "first_day", "last_day", count("missing_days"), count("longest_gap"))
+
+
 def period_change(fact: DataFrame, dimension: DataFrame, start="2024-06-03", granularity: str = "daily") -> DataFrame:
     """Change of each series between ``start`` and one period later.
 

@@ -45,6 +45,24 @@ def protocol_holdings(spark: SparkSession, data_dir: str, protocol: str = "Aurum
     return ops.protocol_holdings(holdings(spark, data_dir), protocols(spark, data_dir), protocol, granularity)
 
 
+def protocol_holdings_sums(spark: SparkSession, data_dir: str, protocol: str = "Aurum Lend",
+                           granularity: str = "monthly") -> DataFrame:
+    """Summed holdings of one protocol name by chain and token per bucket."""
+    return ops.protocol_holdings_sums(holdings(spark, data_dir), protocols(spark, data_dir), protocol, granularity)
+
+
+def opened_closed_months(spark: SparkSession, data_dir: str, month1=(2024, 5), month2=(2024, 6)) -> DataFrame:
+    return ops.opened_closed_months(holdings(spark, data_dir), tuple(month1), tuple(month2))
+
+
+def opened_closed_positions(spark: SparkSession, data_dir: str, start="2024-06-03", granularity: str = "daily") -> DataFrame:
+    return ops.opened_closed_positions(holdings(spark, data_dir), protocols(spark, data_dir), start, granularity)
+
+
+def audit_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.audit_holdings(holdings(spark, data_dir), tables.read_table(spark, data_dir, "protocol_headers", ["id"]))
+
+
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rollup over all tokens at its latest bucket."""
     return ops.latest_period(rollup_holdings(spark, data_dir, "monthly"))
