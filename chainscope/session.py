@@ -19,6 +19,10 @@ JOB_CONF = {
 }
 
 
+# Folders that run_dir has made in this process.
+_made: set[str] = set()
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "chainscope") -> SparkSession:
     """A session for command-line use and tests; clusters pass their own."""
     builder = (
@@ -71,6 +75,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results that ``run_dir`` made in this process, and no other."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.remove(path)

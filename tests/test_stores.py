@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainscope.functions.ranking import global_dense_rank
 from chainscope.functions.text import dict_value_sum
 from chainscope.plans import graph, ingest, resolution
+from chainscope.session import discard, run_dir
 from chainscope.sources import sinks, tables
 from chainscope.streaming.documents import stream_tvl_documents
 
@@ -66,3 +68,13 @@ def test_text_after_a_dictionary_makes_it_unparsable(spark):
     texts = ["{'X': 1, 'Y': None}", "{'X': 1} junk", " {'X': 2.5} ", "{}", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r[0] for r in df.orderBy("i").select(dict_value_sum(F.col("t"))).collect()] == [1.0, 0.0, 2.5, 0.0, 0.0]
+
+
+def test_only_folders_of_this_run_can_be_discarded(spark, tmp_path):
+    own = run_dir(spark, "steps")
+    spark.range(3).write.parquet(f"{own}/part")
+    discard(spark, own)
+    assert not os.path.exists(own.replace("file:", "", 1))
+    with pytest.raises(ValueError):
+        discard(spark, str(tmp_path))
+    assert tmp_path.exists()
