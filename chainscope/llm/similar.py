@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chainscope.llm.arrays import SPREAD, WordHasher, binary_rows, mix, slices, utf8
 from chainscope.llm.blocks import bucket_count
 from chainscope.llm.components import components
-from chainscope.session import run_dir
+from chainscope.session import discard, run_dir
 from chainscope.sources import tables
 
 WORDS, THRESHOLD, RECALL = 5, 0.8, 0.9999
@@ -239,16 +239,17 @@ def similar_sets(sets: DataFrame, work: str, largest: int = LARGEST, cell: int =
             .join(measured.groupBy("node").agg(F.sum("links").alias("links")), "node"))
 
 
-def join_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", work: str | None = None) -> DataFrame:
+def join_similar(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add ``class_id`` and ``n_links`` to every row.
 
     Texts are linked if their sets have a Jaccard similarity of ``THRESHOLD`` or
     more; linked texts and those with equal sets form a class. Its id is the least ``key`` in
     it (null if all are null). ``n_links`` counts the different sets that a text is linked to; copies don't add to it.
     Null and empty texts, and others without words, are alike. Input columns
-    named like new ones are replaced. Results between steps lie in ``work``.
+    named like new ones are replaced.
     """
-    work = work or run_dir(docs.sparkSession, "similar")
+    spark = docs.sparkSession
+    work, classes = run_dir(spark, "similar"), run_dir(spark, "classes")
     docs = docs.drop("class_id", "n_links", "_class", "_text_key")
     sets = store_sets(docs, text, f"{work}/sets")
     found = similar_sets(sets, work)
@@ -256,13 +257,14 @@ def join_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", work:
         "_text_key", F.coalesce("label", "node").alias("_class"), F.coalesce("links", F.lit(0)).alias("n_links"))
     keyed = docs.withColumn("_text_key", text_key(text))
     least = keyed.select("_text_key", F.col(key).alias("_id")).join(texts, "_text_key").groupBy("_class").agg(F.min("_id").alias("class_id"))
-    texts.join(least, "_class").write.parquet(f"{work}/classes")
-    return keyed.join(docs.sparkSession.read.parquet(f"{work}/classes"), "_text_key").drop("_text_key")
+    texts.join(least, "_class").write.parquet(f"{classes}/texts")
+    discard(spark, work)  # the shingles of all texts take more room than the texts
+    return keyed.join(spark.read.parquet(f"{classes}/texts"), "_text_key").drop("_text_key")
 
 
-def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", work: str | None = None) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows whose ``key`` is the least of their class, one a class even if rows repeat."""
-    joined = join_similar(docs, text, key, work)
+    joined = join_similar(docs, text, key)
     return joined.filter(F.col(key).eqNullSafe(F.col("class_id"))).dropDuplicates(["_class"]).select(*docs.columns)
 
 
