@@ -29,7 +29,7 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Pieces over this many bytes merge with a heap instead, since a matrix round costs the piece's whole length.
 WIDEST = 256
 #: Elements of one merge matrix, and pieces remembered by a task.
-CELLS, REMEMBERED = 1 << 19, 300_000
+CELLS, REMEMBERED = 1 << 18, 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
