@@ -108,10 +108,17 @@ def protocol_holdings_sums(fact: DataFrame, dimension: DataFrame, protocol: str
             .withColumnsRenamed({"qty": "total_quantity", "usd": "total_value_usd"}))
 
 
-def latest_period(rollup: DataFrame) -> DataFrame:
-    """Rows of a rollup at its greatest ``aggregated_date`` (a one-row aggregate joined back)."""
-    latest = rollup.agg(F.max("aggregated_date").alias("aggregated_date"))
-    return rollup.join(F.broadcast(latest), "aggregated_date", "left_semi")
+def latest_period(fact: DataFrame, dimension: DataFrame, token: str | None = None) -> DataFrame:
+    """The monthly rollup at its latest bucket.
+
+    The latest month with rows is looked up first, so only that month's
+    holdings are rolled up, whatever the length of the history.
+    """
+    last_dates = filter_holdings(fact, token=token).groupBy("id").agg(F.max("date").alias("date"))
+    month = (last_dates.join(dimension.select("id"), "id", "left_semi")
+             .agg(F.max(dates.bucket(dates.epoch_day("date"), "monthly"))).first()[0])
+    lo, hi = dates.month_range(month.year, month.month) if month else (0, 0)
+    return rollup_holdings(fact.filter((F.col("date") >= lo) & (F.col("date") < hi)), dimension, "monthly", token=token)
 
 
 def monthly_average(fact: DataFrame, year: int = 2024, month: int = 6) -> DataFrame:

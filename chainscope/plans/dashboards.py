@@ -63,14 +63,10 @@ def top_tokens_with_other(spark: SparkSession, data_dir: str, protocol: str = "A
     return shaping.top_tokens_with_other(rollup, n)
 
 
-def _latest_token(spark: SparkSession, data_dir: str, token: str) -> DataFrame:
-    rollup = hops.token_distribution(tables.holdings(spark, data_dir), protocols(spark, data_dir), token, "monthly")
-    return hops.latest_period(rollup)
-
-
 def nested_top_k(spark: SparkSession, data_dir: str, token: str = "USDX", groups: int = 10,
                  cells: int = 100) -> DataFrame:
-    return shaping.nested_top_k(materialize(_latest_token(spark, data_dir, token)), groups, cells)
+    latest = hops.latest_period(tables.holdings(spark, data_dir), protocols(spark, data_dir), token)
+    return shaping.nested_top_k(materialize(latest), groups, cells)
 
 
 def _month_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def audit_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rollup over all tokens at its latest bucket."""
-    return ops.latest_period(rollup_holdings(spark, data_dir, "monthly"))
+    return ops.latest_period(holdings(spark, data_dir), protocols(spark, data_dir))
 
 
 def monthly_average(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 6) -> DataFrame:
@@ -103,8 +103,7 @@ def approx_token_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_totals(spark: SparkSession, data_dir: str, token: str = "USDX") -> DataFrame:
     """Root, type and protocol totals of one token's latest monthly holdings."""
-    latest = ops.latest_period(token_distribution(spark, data_dir, token, "monthly"))
-    return ops.hierarchy_totals(latest)
+    return ops.hierarchy_totals(ops.latest_period(holdings(spark, data_dir), protocols(spark, data_dir), token))
 
 
 def load_protocol_headers(spark: SparkSession, data_dir: str) -> DataFrame:

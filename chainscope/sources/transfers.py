@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.dates import epoch_day
+from chainscope.session import shared_dir
 
 # A raw amount is exact when it is only digits, at most 38 of them (DECIMAL(38,0)).
 EXACT_AMOUNT = r"^[0-9]{1,38}$"
 
+# Repeated blocks up to this number are broadcast (a few MB); more of them are joined by shuffle.
+BROADCAST_BLOCKS = 50_000
+
 LEDGER_COLUMNS = ["asset", "page", "block_number", "time_stamp", "date", "transaction_index", "tx_hash",
                   "address_from", "address_to", "amount", "gas", "gas_price", "gas_used", "cumulative_gas_used"]
 
 
+def repeated_blocks(raw: DataFrame) -> DataFrame:
+    """Blocks that several pages hold, with the greatest of those pages: about one for each page border."""
+    pages = raw.groupBy(F.col("asset").alias("_asset"), F.col("block_number").alias("_block")).agg(
+        F.min("page").alias("_first"), F.max("page").alias("_last"))
+    return pages.filter(F.col("_first") < F.col("_last")).drop("_first")
+
+
 def _last_page_rows(raw: DataFrame) -> DataFrame:
     """Rows of each (asset, block) from the greatest page holding that block.
 
     Consecutive pages repeat the previous page's last block; identical rows on
-    one page are real repeats and all stay. The window groups one block's rows.
+    one page are real repeats and all stay. The few repeated blocks are found
+    first from three columns, so the transfers themselves are only filtered and
+    later date filters reach their scan.
     """
-    block = Window.partitionBy("asset", "block_number")
-    return raw.withColumn("_last", F.max("page").over(block)).filter(F.col("page") == F.col("_last")).drop("_last")
+    shared_dir(raw.sparkSession)
+    repeated = repeated_blocks(raw).checkpoint()
+    if repeated.count() <= BROADCAST_BLOCKS:
+        repeated = F.broadcast(repeated)
+    same = F.col("asset").eqNullSafe(F.col("_asset")) & F.col("block_number").eqNullSafe(F.col("_block"))
+    return (raw.filter(F.col("page").isNotNull()).join(repeated, same, "left")
+            .filter(F.col("_last").isNull() | (F.col("page") == F.col("_last"))).drop("_asset", "_block", "_last"))
 
 
 def amount(value: Column) -> Column:
