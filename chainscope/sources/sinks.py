@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def create_if_absent(df: DataFrame, path: str) -> bool:
     """Materialise once; returns False (and writes nothing) when the table already exists."""
     if exists(df.sparkSession, path):

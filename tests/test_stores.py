@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainscope.functions.ranking import global_dense_rank
 from chainscope.functions.text import dict_value_sum
+from chainscope.operators.documents import flatten_tvl_documents, latest_updates
 from chainscope.plans import graph, ingest, resolution
 from chainscope.session import discard, run_dir
 from chainscope.sources import sinks, tables
@@ -27,6 +28,19 @@ def test_a_new_checkpoint_on_the_same_table_loses_nothing(spark, sf001, tmp_path
     assert rows(streamed) == rows(ingest.ingest_tvl_documents(spark, sf001, str(tmp_path / "batch")))
 
 
+def test_a_merge_builds_on_what_the_store_holds(spark, sf001, sf0001, tmp_path):
+    store, keys = str(tmp_path), ["id", "chain_name", "token_name", "date"]
+    appended = ingest.ingest_tvl_documents(spark, sf001, store)
+    assert appended.count() > 0
+    first = ingest.upsert_holdings(spark, sf001, store)
+    assert appended.join(first, keys, "left_anti").count() == 0
+    second = ingest.upsert_holdings(spark, sf0001, store)
+    documents = tables.read_table(spark, sf0001, "tvl_documents", ["slug", "fetched_at", "id", "chain_tvls"])
+    updates = latest_updates(flatten_tvl_documents(documents))
+    assert str(rows(second)) == str(rows(sinks.upsert(first, updates, keys).select(*first.columns)))  # as text, where NaN equals NaN
+    assert ingest.ingest_tvl_documents(spark, sf001, store).count() == 0
+
+
 def test_each_data_folder_has_its_own_token_map(spark, sf001, sf0001):
     small, large = (resolution.build_token_map(spark, d) for d in (sf0001, sf001))
     assert rows(small) == rows(resolution.token_map(spark, sf0001))
