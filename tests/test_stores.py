@@ -10,7 +10,7 @@ from chainscope.functions.text import dict_value_sum
 from chainscope.operators.documents import flatten_tvl_documents, latest_updates
 from chainscope.plans import graph, ingest, resolution
 from chainscope.session import discard, run_dir
-from chainscope.sources import sinks, tables
+from chainscope.sources import sinks, tables, transfers
 from chainscope.streaming.documents import stream_tvl_documents
 
 
@@ -92,3 +92,14 @@ def test_only_folders_of_this_run_can_be_discarded(spark, tmp_path):
     with pytest.raises(ValueError):
         discard(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 100])
+def test_a_repeated_block_counts_on_its_last_page_only(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(transfers, "BROADCAST_BLOCKS", broadcast_blocks)
+    names = ["time_stamp", "transaction_index", "from_addr", "to_addr", "value", "gas", "gas_price", "gas_used", "cumulative_gas_used"]
+    entries = [("A", 1, "10", "a"), ("A", 1, "11", "b"), ("A", 2, "11", "b"), ("A", 2, "11", "b"), ("B", 1, "11", "c"),
+               ("A", 1, None, "d"), ("A", 2, None, "e"), (None, 1, "10", "f")]
+    raw = spark.createDataFrame(entries, "asset string, page int, block_number string, tx_hash string")
+    kept = transfers.read_transfer_pages(raw.select("*", *(F.lit("1").alias(n) for n in names)))
+    assert sorted(r["tx_hash"] for r in kept.collect()) == ["a", "b", "b", "c", "e", "f"]
