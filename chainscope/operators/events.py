@@ -13,7 +13,7 @@ def recode_event_log(log: DataFrame, lookup: DataFrame, keep: DataFrame | list[s
     """Map ``code`` through ``lookup`` (columns ``code``, ``name``; unmapped codes keep their code),
     fold names outside ``keep`` into "Other", and parse ``date_text`` after squeezing repeated spaces.
 
-    Rows whose date does not parse are dropped. ``keep`` is a list of names or a
+    Text after the date, such as a time of day, is ignored. Rows whose date does not parse are dropped. ``keep`` is a list of names or a
     one-column DataFrame of them; a DataFrame keeps the allow-list on the executors.
     """
     names = lookup.select(F.col("code").alias("_code"), F.col("name").alias("_name")).dropDuplicates(["_code"])
@@ -26,7 +26,8 @@ def recode_event_log(log: DataFrame, lookup: DataFrame, keep: DataFrame | list[s
     else:
         kept = F.col("_mapped").isin(*list(keep))
     squeezed = F.regexp_replace(F.trim(F.col(date_text)), r"\s+", " ")
-    parsed = F.try_to_timestamp(squeezed, F.lit(date_format))
+    day = F.regexp_replace(F.substring_index(squeezed, " ", len(date_format.split())), r"\?$", "")
+    parsed = F.try_to_timestamp(day, F.lit(date_format))
     out = mapped.select(*[c for c in log.columns if c != date_text],
                         F.when(kept, F.col("_mapped")).otherwise(F.lit(OTHER)).alias("name"),
                         F.to_date(parsed).alias("date"))

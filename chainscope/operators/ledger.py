@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
@@ -142,3 +142,30 @@ def resolve_asset_ids(names: DataFrame, directory: DataFrame, overrides: dict[st
     else:
         out = out.withColumn("_ov_id", F.lit(None).cast("string"))
     return out.select("name", F.coalesce("_ov_id", "_dir_id", "name").alias("coin_id"))
+
+
+def daily_transfer_value(ledger: DataFrame, prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """USD value moved per asset and day, each transfer at the latest price at or before its time.
+
+    Prices are first gathered into one row per asset and day: the day's own
+    points and the last price before it, however old. Transfers then look up
+    that row by asset and day, so none is sorted against the price series.
+    Assets without a quote have 18 decimals; null and NaN prices don't count.
+    """
+    points = (prices.filter(F.col("coin_id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+              .groupBy(F.col("coin_id").alias("asset"), F.to_date("ts").alias("date"))
+              .agg(F.sort_array(F.collect_list(F.struct(F.unix_millis("ts").alias("at"), "price"))).alias("_points")))
+    earlier = Window.partitionBy("asset").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.try_element_at("_points", F.lit(-1))["price"]
+    days = (ledger.select("asset", "date").distinct().join(points, ["asset", "date"], "full")
+            .select(F.col("asset").alias("_asset"), F.col("date").alias("_date"), "_points",
+                    F.last(closing, ignorenulls=True).over(earlier).alias("_before")))
+    scale = quotes.groupBy(F.col("coin_id").alias("_coin")).agg(F.max("decimals").alias("_decimals"))
+    valued = (ledger.select("asset", "date", "time_stamp", "amount")
+              .join(days, F.col("asset").eqNullSafe(F.col("_asset")) & F.col("date").eqNullSafe(F.col("_date")), "left")
+              .join(scale, F.col("asset") == F.col("_coin"), "left"))
+    passed = F.filter("_points", lambda p: p["at"] <= F.col("time_stamp") * 1000)
+    price = F.coalesce(F.try_element_at(passed, F.lit(-1))["price"], F.col("_before"))
+    units = F.col("amount").cast("double") / F.pow(F.lit(10.0), F.coalesce("_decimals", F.lit(18)))
+    return (valued.select("asset", "date", "amount", (units * price).alias("_usd")).groupBy("asset", "date")
+            .agg(F.count("amount").alias("transfers"), F.count("_usd").alias("priced"), F.sum("_usd").alias("usd")))

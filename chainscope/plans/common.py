@@ -27,12 +27,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Folder:
-    """The tables of one data folder and the lookups derived from them."""
+    """The tables of one data folder and the lookups derived from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str, threshold: float = 0.2):
+    ``holdings`` replaces the folder's own holdings, e.g. by a store's that have grown since.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, threshold: float = 0.2, holdings: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.threshold = threshold
+        if holdings is not None:
+            self.holdings = holdings
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name, columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainscope.operators import inequality as ineq
 from chainscope.operators import ledger as led
 from chainscope.operators.dimension import top_protocols as top_protocol_names
+from chainscope.plans.dashboards import READ_PRICE_HISTORY_SQL, read_price_history
 from chainscope.plans.holdings import TOP_PROTOCOLS_50_SQL
 from chainscope.sources import tables
 from chainscope.sources import transfers as tr
@@ -47,6 +48,11 @@ def daily_net_flow(spark: SparkSession, data_dir: str, exclude=()) -> DataFrame:
     return led.daily_net_flow(ledger(spark, data_dir), exclude)
 
 
+def daily_transfer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD value moved per asset and day at the prices known when each transfer happened."""
+    return led.daily_transfer_value(ledger(spark, data_dir), read_price_history(spark, data_dir), quotes(spark, data_dir))
+
+
 def holders_as_of(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return led.holders_as_of(ledger(spark, data_dir), as_of)
 
@@ -309,7 +315,19 @@ WHERE NOT EXISTS (SELECT 1 FROM detected d WHERE d.asset = h.asset AND d.address
 
 CLEAN_LEDGER_REMOVED_SQL = _DETECTED_CONTRACTS + "SELECT asset, address, 'detected' AS reason FROM detected"
 
+# Each transfer takes the latest price at or before it.
+DAILY_TRANSFER_VALUE_SQL = _LEDGER + """,
+pts AS (SELECT coin_id, epoch_ms(ts) AS at, price FROM (""" + READ_PRICE_HISTORY_SQL + """) WHERE price IS NOT NULL AND NOT isnan(price)),
+timed AS (SELECT *, time_stamp * 1000 AS at FROM ledger),
+valued AS (
+  SELECT t.asset, t.date, t.amount, p.price, CAST(t.amount AS DOUBLE) / pow(10, COALESCE(q.decimals, 18)) * p.price AS usd
+  FROM timed t ASOF LEFT JOIN pts p ON p.coin_id = t.asset AND t.at >= p.at
+  LEFT JOIN asset_quotes q ON q.coin_id = t.asset)
+SELECT asset, date, COUNT(amount) AS transfers, COUNT(usd) AS priced, SUM(usd) AS usd FROM valued GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "daily_transfer_value": DAILY_TRANSFER_VALUE_SQL,
     "clean_ledger": CLEAN_LEDGER_SQL,
     "clean_ledger_removed": CLEAN_LEDGER_REMOVED_SQL,
     "daily_gini": DAILY_GINI_2024_SQL,

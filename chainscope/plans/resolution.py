@@ -54,7 +54,12 @@ def build_token_map(spark: SparkSession, data_dir: str, store: str | None = None
     that belongs to this data folder and threshold.
     """
     root = (store or input_store(spark, "token_map", data_dir, threshold)).rstrip("/")
-    folder = Folder(spark, data_dir, threshold)
+    return store_token_map(Folder(spark, data_dir, threshold), root, refresh)
+
+
+def store_token_map(folder: Folder, root: str, refresh: bool) -> DataFrame:
+    """Store a folder's three lookups under ``root``, keeping those already there unless ``refresh``."""
+    spark = folder.spark
     outputs = {"symbols": lambda: folder.symbols, "tokens": lambda: folder.token_map,
                "directory": lambda: folder.directory}
     for name, build in outputs.items():

@@ -14,6 +14,11 @@ EXACT_AMOUNT = r"^[0-9]{1,38}$"
 # Repeated blocks up to this number are broadcast (a few MB); more of them are joined by shuffle.
 BROADCAST_BLOCKS = 50_000
 
+# Field names of an entry as the explorer returns it, and the columns they fill.
+PAGE_FIELDS = {"timeStamp": "time_stamp", "blockNumber": "block_number", "transactionIndex": "transaction_index",
+               "hash": "tx_hash", "from": "from_addr", "to": "to_addr", "value": "value", "gas": "gas",
+               "gasPrice": "gas_price", "gasUsed": "gas_used", "cumulativeGasUsed": "cumulative_gas_used"}
+
 LEDGER_COLUMNS = ["asset", "page", "block_number", "time_stamp", "date", "transaction_index", "tx_hash",
                   "address_from", "address_to", "amount", "gas", "gas_price", "gas_used", "cumulative_gas_used"]
 
@@ -48,8 +53,11 @@ def amount(value: Column) -> Column:
 
 def read_transfer_pages(raw: DataFrame) -> DataFrame:
     """Typed ledger: one row per kept entry, repeated page overlaps removed."""
-    kept = _last_page_rows(raw)
-    return kept.select(
+    return typed(_last_page_rows(raw))
+
+
+def typed(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "asset", F.col("page").cast("int"),
         F.col("block_number").try_cast("bigint").alias("block_number"),
         F.col("time_stamp").try_cast("bigint").alias("time_stamp"),
@@ -65,6 +73,17 @@ def read_transfer_pages(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(entries: DataFrame) -> DataFrame:
+    """The ledger that typed entries of many pages make: repeated blocks count only from their greatest page."""
+    return _last_page_rows(entries).select(*LEDGER_COLUMNS)
+
+
+def page_entries(documents: DataFrame) -> DataFrame:
+    """Typed entries of pages as downloaded: (asset, page, ``result``), the last a list of entries."""
+    entry = documents.select("asset", "page", F.explode("result").alias("_e"))
+    return typed(entry.select("asset", "page", *[F.col(f"_e.{field}").alias(name) for field, name in PAGE_FIELDS.items()]))
+
+
 def amount_rejects(raw: DataFrame) -> DataFrame:
     """Kept ledger rows whose amount is not an exact integer, with their raw value."""
     return (_last_page_rows(raw).filter(~F.col("value").rlike(EXACT_AMOUNT) | F.col("value").isNull())

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["protocol_headers", "holdings", "tvl_documents", "token_transfers", "contract_code", "stake_snapshots",
-          "dex_swaps", "category_types", "issuer_overrides", "asset_quotes", "price_feeds", "chain_tvl_series"]
+          "dex_swaps", "category_types", "issuer_overrides", "asset_quotes", "price_feeds", "chain_tvl_series",
+          "launch_log", "launch_vehicles"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
