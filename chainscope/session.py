@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries and adaptive execution
 # (runtime broadcast conversion, partition coalescing and skew-join splitting).
+# Rows reach Python in batches bounded by bytes, since 10,000 long texts at once take tens of megabytes several times over.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
