@@ -170,12 +170,16 @@ def measure(rows: pa.Table) -> pa.Table:
     ends = np.flatnonzero(np.diff(cell)) + 1
     for a, b in zip([0, *ends.tolist()], [*ends.tolist(), len(rows)]):
         shared = shared_counts(sets[a:b])
-        linked = shared >= THRESHOLD * (size[a:b, None] + size[None, a:b] - shared) - 1e-3
+        linked = np.empty(shared.shape, bool)
+        for at in range(a, b, 256):  # the comparison takes several times the room of its result
+            some, common = size[at:min(b, at + 256), None], shared[at - a:at - a + 256]
+            linked[at - a:at - a + 256] = common >= THRESHOLD * (some + size[None, a:b] - common) - 1e-3
+        del shared
         np.fill_diagonal(linked, False)
         if split[a]:
             linked &= part[a:b, None] != part[None, a:b]
         links[a:b] = linked.sum(axis=1)
-        first, before = np.arange(b - a), None
+        first, before = np.arange(b - a, dtype=np.int32), None
         while before is None or (first != before).any():
             before = first
             first = np.minimum(first, np.where(linked, first[None, :], b - a).min(axis=1))
