@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from chainscope.llm.arrays import HashIndex, add_columns, mix, utf8
 from chainscope.sources import tables
 
-GRAM = 12
+#: Short enough that a copy with all edits allowed keeps a q-gram, for every length from ``SHORTEST`` on.
+GRAM = 11
+#: Bytes under which an item can't be told from chance.
+SHORTEST = 24
 #: Characters of a segment, the step from one to the next, and the share of them that may be edited.
 SEGMENT, STEP, EDIT_SHARE = 100, 50, 0.06
 #: Segments matched in one pass over the documents; a larger benchmark takes several passes.
@@ -45,7 +48,7 @@ class Segments:
         for item, text in items:
             data = FOLD[np.frombuffer(text.encode(), np.uint8)]
             places = [*range(0, max(1, len(data) - SEGMENT), STEP), max(0, len(data) - SEGMENT)]
-            cut += [(item, data[a:a + SEGMENT]) for a in dict.fromkeys(places) if len(data) >= 2 * GRAM]
+            cut += [(item, data[a:a + SEGMENT]) for a in dict.fromkeys(places) if len(data) >= SHORTEST]
         self.items = np.array([item for item, _ in cut], np.int64)
         self.lengths = np.array([len(s) for _, s in cut], np.int64)
         self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
@@ -69,6 +72,8 @@ class Segments:
 
     def search(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Item, start, end and edits of each copy in a text (bytes, folded)."""
+        if not len(self.items):
+            return []
         grams = gram_names(data)
         at = np.flatnonzero(self.marks[grams >> np.uint64(44)])
         known = self.lookup.find(grams[at])
@@ -127,8 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 
     ``start`` and ``end`` (bytes) span what is copied, and ``edits`` is the least
     number over the item's segments. A text without copies, or a null one, has an
-    empty list. Items without text or under ``2 * GRAM`` bytes can't be told from
-    chance and match nothing. An input column named ``leaks`` is replaced.
+    empty list. Items without text or under ``SHORTEST`` bytes match nothing. An input column named ``leaks`` is replaced.
     """
     leaks = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())]))
     found = docs.drop("leaks")

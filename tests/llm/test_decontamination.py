@@ -40,3 +40,14 @@ def test_no_benchmark_or_no_documents(spark):
     none = docs.limit(0).selectExpr("id item_id", "text")
     assert find_leaks(docs, none).first()["leaks"] == []
     assert find_leaks(docs.limit(0), docs.selectExpr("id item_id", "text")).count() == 0
+
+
+def test_short_items_match_beside_long_ones(spark):
+    items = {n: prose(60)[:n] for n in [*range(20, 41), 300]}
+    texts = {n: prose(30) + t + prose(30) for n, t in items.items()}
+    texts[-34] = prose(30) + items[34][:11] + "#" + items[34][12:22] + "#" + items[34][23:] + prose(30)  # made-up typos
+    docs = spark.createDataFrame(list(texts.items()), "name int, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    found = {row["name"]: [m["item_id"] for m in row["leaks"]] for row in find_leaks(docs, benchmark).collect()}
+    assert found == {n: [abs(n)] if abs(n) >= 24 else [] for n in texts}
+    assert all(row["leaks"] == [] for row in find_leaks(docs, benchmark.filter("item_id < 24")).collect())
