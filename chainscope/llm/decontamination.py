@@ -1,10 +1,10 @@
 """Benchmark decontamination with the q-gram lemma.
 
-Benchmark items are cut into segments. A copy of a segment with at most ``edits``
-changed characters still shares a fixed number of q-grams with it, and these lie on
-neighbouring diagonals (place in the text minus place in the segment). So q-grams
-are counted in overlapping bands of diagonals; only bands that reach the lemma's
-bound are aligned.
+A segment is any stretch of ``SEGMENT`` bytes of a benchmark item, or a whole shorter
+item. A copy of a segment with at most ``edits`` changed characters still shares a fixed
+number of q-grams with it, and these lie on neighbouring diagonals (place in the text
+minus place in the item). So shared q-grams are sorted into overlapping bands of
+diagonals; only segments that reach the lemma's bound within a band are aligned.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainscope.llm.arrays import HashIndex, add_columns, mix, utf8
+from chainscope.llm.arrays import HashIndex, add_columns, mix, sums_before, utf8
 from chainscope.sources import tables
 
 #: Short enough that a copy with all edits allowed keeps a q-gram, for every length from ``SHORTEST`` on.
 GRAM = 11
 #: Bytes under which an item can't be told from chance.
 SHORTEST = 24
-#: Characters of a segment, the step from one to the next, and the share of them that may be edited.
-SEGMENT, STEP, EDIT_SHARE = 100, 50, 0.06
-#: Segments matched in one pass over the documents; a larger benchmark takes several passes.
-SEGMENTS_PER_PASS = 100_000
+#: Bytes of a segment and the share of them that may be edited.
+SEGMENT, EDIT_SHARE = 100, 0.06
+#: Bytes of benchmark items matched in one pass over the documents; a larger benchmark takes several passes.
+BYTES_PER_PASS = 5_000_000
+#: Segments aligned at once.
+ALIGNED = 8192
 #: Letters A-Z count as a-z, and white space as a space.
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -40,30 +42,29 @@ def gram_names(data: np.ndarray) -> np.ndarray:
     return mix(names[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + names[GRAM - 8:]) if len(names) else names
 
 
-class Segments:
-    """The segments of benchmark items and an index of their q-grams."""
+class Items:
+    """Benchmark items, one after the other, and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        cut = []
-        for item, text in items:
-            data = FOLD[np.frombuffer(text.encode(), np.uint8)]
-            places = [*range(0, max(1, len(data) - SEGMENT), STEP), max(0, len(data) - SEGMENT)]
-            cut += [(item, data[a:a + SEGMENT]) for a in dict.fromkeys(places) if len(data) >= SHORTEST]
-        self.items = np.array([item for item, _ in cut], np.int64)
-        self.lengths = np.array([len(s) for _, s in cut], np.int64)
+        texts = [(item, FOLD[np.frombuffer(text.encode(), np.uint8)]) for item, text in items]
+        texts = [(item, data) for item, data in texts if len(data) >= SHORTEST]
+        self.items = np.array([item for item, _ in texts], np.int64)
+        self.starts = sums_before(np.array([len(data) for _, data in texts], np.int64))
+        self.data = np.concatenate([np.zeros(0, np.uint8), *(data for _, data in texts)])
+        #: Length of each item's segments, and the edits allowed in one.
+        self.lengths = np.minimum(np.diff(self.starts), SEGMENT)
         self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
         #: The q-gram lemma: so many q-grams survive the edits.
         self.bound = self.lengths - GRAM + 1 - GRAM * self.edits
-        self.data = np.zeros((len(cut), SEGMENT), np.uint8)
-        for row, (_, s) in zip(self.data, cut):
-            row[:len(s)] = s
-        grams = [gram_names(s) for _, s in cut]
-        names = np.concatenate([np.zeros(0, np.uint64), *grams])
-        segment = np.repeat(np.arange(len(cut)), [len(g) for g in grams])
-        place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
-        order = np.argsort(names, kind="stable")
-        self.names, self.first, self.count = np.unique(names[order], return_index=True, return_counts=True)
-        self.segment, self.place = segment[order], place[order]
+        names = gram_names(self.data)
+        place = np.arange(len(names))
+        place = place[place + GRAM <= self.starts[self.item_at(place) + 1]]
+        place = place[np.argsort(names[place], kind="stable")]
+        self.names, self.first, self.count = np.unique(names[place], return_index=True, return_counts=True)
+        self.place = place
+
+    def item_at(self, place: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, place, "right") - 1
 
     def index(self) -> None:
         self.lookup = HashIndex(self.names)
@@ -88,65 +89,85 @@ class Segments:
         at, known = at[inside], known[inside]
         count = self.count[known]
         posting = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        segment, diagonal = self.segment[posting], np.repeat(at, count) - self.place[posting] + SEGMENT
-        return self.verify(data, *self.bands(segment, diagonal))
+        place = self.place[posting]
+        found = []
+        item, start, diagonal = self.segments(place, np.repeat(at, count) - place)
+        for a in range(0, len(item), ALIGNED):
+            found += self.align(data, item[a:a + ALIGNED], start[a:a + ALIGNED], diagonal[a:a + ALIGNED])
+        return found
 
-    def bands(self, segment: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segments and first diagonals of the bands that hold enough shared q-grams.
+    def segments(self, place: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, start and first diagonal of each segment that shares enough q-grams within a band of diagonals.
 
         Bands are twice as wide as the edits can shift a copy and overlap by half, so one of them holds the whole copy.
         """
         half = int(self.edits.max()) * 2 + 1
-        band = np.concatenate([diagonal // half, diagonal // half - 1])
-        key, count = np.unique(np.tile(segment, 2) << 40 | band + 1, return_counts=True)
-        segment, band = key >> 40, (key & (1 << 40) - 1) - 1
-        enough = count >= self.bound[segment]
-        return segment[enough], band[enough] * half - SEGMENT
-
-    def verify(self, data: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int, int, int]]:
+        band = (diagonal + len(self.data)) // half
+        key = np.unique(np.concatenate([band + 1, band]) << 32 | np.tile(place, 2))
+        band, place = key >> 32, key & (1 << 32) - 1
+        item = self.item_at(place)
+        reach, last = self.lengths[item] - GRAM, np.arange(len(key)) + self.bound[item] - 1
+        inside = last < len(key)
+        last[~inside] = 0
+        inside &= (band[last] == band) & (item[last] == item) & (place[last] - place <= reach)
+        band, item, first, last, reach = band[inside], item[inside], place[inside], place[last[inside]], reach[inside]
+        # All segments from the one that ends with the last of these q-grams to the one that starts with the first.
+        low = np.maximum(last - reach, self.starts[item])
+        high = np.minimum(first, self.starts[item + 1] - self.lengths[item])
+        again = (band[1:] == band[:-1]) & (item[1:] == item[:-1])
+        low[1:][again] = np.maximum(low[1:], high[:-1] + 1)[again]
+        count = high - low + 1
+        start = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(item, count), start, np.repeat((band - 1) * half - len(self.data), count)
+
+    def align(self, data: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Align each segment within its band of diagonals; keep those within the edit budget."""
-        if not len(segment):
-            return []
         width, pad = 2 * (int(self.edits.max()) * 2 + 1), SEGMENT + 64
         text = np.concatenate([np.zeros(pad, np.uint8), data, np.zeros(pad + SEGMENT, np.uint8)])
-        lanes = np.arange(width)
-        cost = np.zeros((len(segment), width), np.int64)  # a copy may start on any diagonal of the band
-        best = np.zeros_like(cost)
+        lanes = np.arange(width, dtype=np.int16)[:, None]
+        cost = np.zeros((width + 1, len(item)), np.int16)  # a copy may start on any diagonal of the band
+        cost[width] = SEGMENT
+        found = []
         for i in range(SEGMENT):
-            differs = text[diagonal[:, None] + lanes + i + pad] != self.data[segment, i][:, None]
-            skip = np.pad(cost[:, 1:], ((0, 0), (0, 1)), constant_values=SEGMENT) + 1
-            step = np.minimum(cost + differs, skip)
-            cost = np.minimum.accumulate(step - lanes, axis=1) + lanes
-            last = self.lengths[segment] == i + 1
-            best[last] = cost[last]
-        lane, edits = best.argmin(axis=1), best.min(axis=1)
-        end = np.minimum(diagonal + lane + self.lengths[segment], len(data))
-        start = np.maximum(end - self.lengths[segment], 0)
-        return [(int(self.items[s]), int(a), int(b), int(e)) for s, a, b, e, most
-                in zip(segment, start, end, edits, self.edits[segment]) if e <= most]
+            differs = text[diagonal + start + i + pad + lanes] != self.data[start + i]
+            step = np.minimum(cost[:-1] + differs, cost[1:] + np.int16(1))
+            cost[:-1] = np.minimum.accumulate(step - lanes, axis=0) + lanes
+            ends = self.lengths[item] == i + 1
+            if i % 8 == 7 or ends.any():
+                edits = cost.min(axis=0)
+                good = edits <= self.edits[item]
+                done = np.flatnonzero(ends & good)
+                end = np.minimum((diagonal + start)[done] + cost[:, done].argmin(axis=0) + i + 1, len(data))
+                found += zip(self.items[item[done]].tolist(), np.maximum(end - i - 1, 0).tolist(), end.tolist(), edits[done].tolist())
+                left = good & ~ends
+                item, start, diagonal, cost = item[left], start[left], diagonal[left], cost[:, left]
+                if not len(item):
+                    break
+        return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """Add ``leaks`` to every row: the benchmark items it copies from, each with place and edits.
 
-    ``start`` and ``end`` (bytes) span what is copied, and ``edits`` is the least
-    number over the item's segments. A text without copies, or a null one, has an
+    Any ``SEGMENT`` bytes of an item count as copied, and shorter items as a whole.
+    ``start`` and ``end`` (bytes) span the copied segments, and ``edits`` is the least
+    number over them. A text without copies, or a null one, has an
     empty list. Items without text or under ``SHORTEST`` bytes match nothing. An input column named ``leaks`` is replaced.
     """
     leaks = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())]))
     found = docs.drop("leaks")
     passes = []
-    for segments in benchmark_passes(benchmark.select(item, item_text).filter(F.col(item_text).isNotNull())):
-        def prepare(segments: Segments = segments) -> Callable[[pa.RecordBatch], list[pa.Array]]:
-            segments.index()
+    for items in benchmark_passes(benchmark.select(item, item_text).filter(F.col(item_text).isNotNull())):
+        def prepare(items: Items = items) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+            items.index()
 
             def compute(batch: pa.RecordBatch) -> list[pa.Array]:
                 data, starts = utf8(batch.column(text))
                 data, out = FOLD[data], []
                 for a, b in zip(starts[:-1], starts[1:]):
                     merged: dict[int, list[int]] = {}
-                    for name, start, end, edits in segments.search(data[a:b]):
+                    for name, start, end, edits in items.search(data[a:b]):
                         m = merged.setdefault(name, [start, end, edits])
                         m[:] = min(m[0], start), max(m[1], end), min(m[2], edits)
                     out.append([{"item_id": k, "start": s, "end": e, "edits": n} for k, (s, e, n) in sorted(merged.items())])
@@ -160,18 +181,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     return found.withColumn("leaks", F.concat(*passes) if passes else empty).drop(*passes)
 
 
-def benchmark_passes(items: DataFrame) -> Iterator[Segments]:
-    """The benchmark in parts of a bounded number of segments, read one after the other."""
+def benchmark_passes(items: DataFrame) -> Iterator[Items]:
+    """The benchmark in parts of a bounded size, read one after the other."""
     part: list[tuple[int, str]] = []
     size = 0
     for key, text in items.orderBy(*items.columns).toLocalIterator():
         part.append((key, text))
-        size += len(text) // STEP + 2
-        if size >= SEGMENTS_PER_PASS:
-            yield Segments(part)
+        size += len(text.encode())
+        if size >= BYTES_PER_PASS:
+            yield Items(part)
             part, size = [], 0
     if part:
-        yield Segments(part)
+        yield Items(part)
 
 
 def find_document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,17 @@ def test_short_items_match_beside_long_ones(spark):
     found = {row["name"]: [m["item_id"] for m in row["leaks"]] for row in find_leaks(docs, benchmark).collect()}
     assert found == {n: [abs(n)] if abs(n) >= 24 else [] for n in texts}
     assert all(row["leaks"] == [] for row in find_leaks(docs, benchmark.filter("item_id < 24")).collect())
+
+
+def test_excerpts_match_wherever_they_start(spark):
+    item = prose(90)[:300]
+    texts = {}
+    for a in range(201):
+        excerpt = item[a:a + 100]
+        typos = "".join("#" if i % 16 == 9 else c for i, c in enumerate(excerpt))  # made-up: six characters replaced
+        texts[a] = prose(20) + excerpt + prose(20)
+        texts[a + 1000] = prose(20) + typos + prose(20)
+    docs = spark.createDataFrame(list(texts.items()), "name int, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id int, text string")).collect()
+    assert [row["name"] for row in found if [m["item_id"] for m in row["leaks"]] != [7]] == []
+    assert all(row["leaks"][0]["edits"] == (0 if row["name"] < 1000 else 6) for row in found if row["name"] % 1000 in (0, 77, 200))
