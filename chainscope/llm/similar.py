@@ -29,21 +29,23 @@ from chainscope.sources import tables
 WORDS, THRESHOLD, RECALL = 5, 0.8, 0.9999
 #: Members of a bucket that are compared at once, and how often larger buckets are split before they are dealt into cells.
 LARGEST, DEPTH = 8192, 3
-#: One-bit minimum hashes of a sketch, and the differing bits up to which a pair stays (a similarity of 0.65; a pair
-#: at the threshold exceeds it about once in 50,000).
+#: One-bit minimum hashes of a sketch, and the differing bits up to which a pair stays (a similarity of 0.6; a pair
+#: at the threshold exceeds it less than once in a million, as further runs can't bring it back).
 BITS = 256
-MOST_BITS = int(BITS * (1 - 0.65) / 2)
+MOST_BITS = int(BITS * (1 - 0.6) / 2)
 #: Members of a group that one cell measures; larger groups take several cells.
 CELL = 2048
 FACTORS = (mix(np.arange(1, BITS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def run_count(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold has met with the wanted chance, also in split buckets."""
-    shared = 2 / (1 + threshold)  # mean number of common picks: common shingles over threshold times size
+def run_count(recall: float) -> int:
+    """Runs after which a pair at the threshold has met with the wanted chance, also in buckets split to full depth.
+
+    At each level such a pair has one common pick on average if one set contains the other, and more if not.
+    """
     met = 1.0
-    for _ in range(2):
-        met = 1 - math.exp(-shared * met)
+    for _ in range(DEPTH):
+        met = 1 - math.exp(-met)
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
@@ -91,7 +93,7 @@ def text_key(text: str) -> Column:
 
 def store_sets(docs: DataFrame, text: str, path: str) -> DataFrame:
     """One row a text: its key and its set's name (``node``), size, shingles, sketch and first paths."""
-    runs = np.arange(1, run_count(THRESHOLD, RECALL) + 1, dtype=np.uint64)
+    runs = np.arange(1, run_count(RECALL) + 1, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 19):

@@ -1,6 +1,7 @@
 """Similar texts against a comparison of every two sets."""
 
 import random
+from math import comb
 
 import pytest
 
@@ -57,3 +58,11 @@ def test_one_of_each_class_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d e f"), (4, None), (None, "x")]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_a_pair_at_the_threshold_is_missed_less_often_than_promised():
+    met = 1.0
+    for _ in range(similar.DEPTH):  # 80 of 100 shingles are common, and the larger set picks each with a chance of 1 in 80
+        met = 1 - (1 - met / 80) ** 80
+    unlike = sum(comb(similar.BITS, k) * 0.1 ** k * 0.9 ** (similar.BITS - k) for k in range(similar.MOST_BITS + 1, similar.BITS + 1))
+    assert (1 - met) ** similar.run_count(similar.RECALL) + unlike <= 1 - similar.RECALL
