@@ -49,6 +49,11 @@ def run_count(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
+def alone(name: np.uint64) -> np.ndarray:
+    """Three tokens for the only shingle of a text, since 32 bits would take different short texts for equal ones."""
+    return np.sort((mix(name + SPREAD) >> np.uint64(32)).astype(np.uint32))
+
+
 def shingles(data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """The sorted distinct shingles of each text; one of fewer words has a single shingle, one without words none."""
     words, first = WordHasher()(data, starts)
@@ -59,10 +64,11 @@ def shingles(data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= WORDS:
-            out.append(np.unique((mix(names[a:b - WORDS + 1].copy()) >> np.uint64(32)).astype(np.uint32)))
+            own = np.unique((mix(names[a:b - WORDS + 1].copy()) >> np.uint64(32)).astype(np.uint32))
+            out.append(own if len(own) > 1 else alone(names[a]))
         else:
-            whole = words[a:b] * np.arange(3, 2 * (b - a) + 3, 2, dtype=np.uint64)
-            out.append((mix(whole.sum(keepdims=True)) >> np.uint64(32)).astype(np.uint32)[:b - a])
+            whole = mix(words[a:b] * np.arange(3, 2 * (b - a) + 3, 2, dtype=np.uint64)).sum()
+            out.append(alone(whole) if b > a else np.zeros(0, np.uint32))
     return out
 
 
