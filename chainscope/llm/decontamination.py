@@ -1,6 +1,6 @@
 """Benchmark decontamination with the q-gram lemma.
 
-A segment is any stretch of ``SEGMENT`` bytes of a benchmark item, or a whole shorter
+Letters are compared without case, and any run of white space counts as one space. A segment is any stretch of ``SEGMENT`` characters of a benchmark item, or a whole shorter
 item. A copy of a segment with at most ``edits`` changed characters still shares a fixed
 number of q-grams with it, and these lie on neighbouring diagonals (place in the text
 minus place in the item). So shared q-grams are sorted into overlapping bands of
@@ -16,41 +16,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainscope.llm.arrays import HashIndex, add_columns, mix, sums_before, utf8
+from chainscope.llm.arrays import SPREAD, HashIndex, add_columns, mix, sums_before
 from chainscope.sources import tables
 
 #: Short enough that a copy with all edits allowed keeps a q-gram, for every length from ``SHORTEST`` on.
 GRAM = 11
-#: Bytes under which an item can't be told from chance.
+#: Characters under which an item can't be told from chance.
 SHORTEST = 24
-#: Bytes of a segment and the share of them that may be edited.
+#: Characters of a segment and the share of them that may be edited.
 SEGMENT, EDIT_SHARE = 100, 0.06
-#: Bytes of benchmark items matched in one pass over the documents; a larger benchmark takes several passes.
-BYTES_PER_PASS = 5_000_000
-#: Segments aligned at once.
-ALIGNED = 8192
-#: Letters A-Z count as a-z, and white space as a space.
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[65:91] += 32
-FOLD[9:14] = 32
+#: Characters of benchmark items matched in one pass over the documents; a larger benchmark takes several passes.
+CHARS_PER_PASS = 5_000_000
+#: Segments aligned at once, and pairs of equal q-grams counted at once.
+ALIGNED, COUNTED = 8192, 1 << 20
+
+
+def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points with A-Z as a-z and runs of white space as one space, and where in the text each one stands."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    codes[(codes >= 65) & (codes < 91)] += 32
+    gap = (codes == 32) | (codes >= 9) & (codes < 14)
+    codes[gap] = 32
+    kept = np.flatnonzero(~(gap & np.concatenate([[False], gap[:-1]])))
+    return codes[kept], kept
 
 
 def gram_names(data: np.ndarray) -> np.ndarray:
-    """A name for the ``GRAM`` bytes from each place on."""
-    words = np.lib.stride_tricks.sliding_window_view(data, 8) if len(data) >= GRAM else np.zeros((0, 8), np.uint8)
-    names = np.ascontiguousarray(words).view("<u8").ravel()
-    return mix(names[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + names[GRAM - 8:]) if len(names) else names
+    """A name for the ``GRAM`` characters from each place on."""
+    if len(data) < GRAM:
+        return np.zeros(0, np.uint64)
+    # Names of 2, 4 and 8 characters, then 8 + 3: each is the earlier part times a power of one base plus the later part.
+    base = int(SPREAD[0])
+    power = [np.uint64(pow(base, k, 1 << 64)) for k in range(5)]
+    one = data.astype(np.uint64) + np.uint64(1)
+    two = one[:-1] * power[1] + one[1:]
+    four = two[:-2] * power[2] + two[2:]
+    eight = four[:-4] * power[4] + four[4:]
+    three = two[:-1] * power[1] + one[2:]
+    return mix(eight[:-3] * power[3] + three[8:])
 
 
 class Items:
     """Benchmark items, one after the other, and an index of their q-grams."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        texts = [(item, FOLD[np.frombuffer(text.encode(), np.uint8)]) for item, text in items]
-        texts = [(item, data) for item, data in texts if len(data) >= SHORTEST]
+    def __init__(self, items: list[tuple[int, str]], shortest: int = SHORTEST) -> None:
+        texts = [(item, fold(text)[0]) for item, text in items]
+        texts = [(item, data) for item, data in texts if len(data) >= max(shortest, GRAM)]
         self.items = np.array([item for item, _ in texts], np.int64)
         self.starts = sums_before(np.array([len(data) for _, data in texts], np.int64))
-        self.data = np.concatenate([np.zeros(0, np.uint8), *(data for _, data in texts)])
+        self.data = np.concatenate([np.zeros(0, np.uint32), *(data for _, data in texts)])
         #: Length of each item's segments, and the edits allowed in one.
         self.lengths = np.minimum(np.diff(self.starts), SEGMENT)
         self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
@@ -72,7 +86,7 @@ class Items:
         self.marks[self.names >> np.uint64(44)] = True
 
     def search(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Item, start, end and edits of each copy in a text (bytes, folded)."""
+        """Item, start, end and edits of each copy in a folded text."""
         if not len(self.items):
             return []
         grams = gram_names(data)
@@ -87,6 +101,17 @@ class Items:
         inside = np.bincount(full, minlength=len(at) + 1) - np.bincount(full + least, minlength=len(at) + 1)
         inside = np.cumsum(inside[:len(at)]) > 0
         at, known = at[inside], known[inside]
+        # A stretch of the text at a time, each with the beginning of the next one, so that no copy is cut.
+        total, found, first = np.cumsum(self.count[known]), [], 0
+        while first < len(at):
+            last = max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + COUNTED, "right")))
+            upto = int(np.searchsorted(at, at[last - 1] + 2 * reach, "right"))
+            found += self.match(data, at[first:upto], known[first:upto])
+            first = last
+        return found
+
+    def match(self, data: np.ndarray, at: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Copies among the known q-grams at some places of the text."""
         count = self.count[known]
         posting = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
         place = self.place[posting]
@@ -103,7 +128,8 @@ class Items:
         """
         half = int(self.edits.max()) * 2 + 1
         band = (diagonal + len(self.data)) // half
-        key = np.unique(np.concatenate([band + 1, band]) << 32 | np.tile(place, 2))
+        key = np.sort(np.concatenate([band + 1, band]) << 32 | np.tile(place, 2))
+        key = key[np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]]
         band, place = key >> 32, key & (1 << 32) - 1
         item = self.item_at(place)
         reach, last = self.lengths[item] - GRAM, np.arange(len(key)) + self.bound[item] - 1
@@ -123,7 +149,7 @@ class Items:
     def align(self, data: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Align each segment within its band of diagonals; keep those within the edit budget."""
         width, pad = 2 * (int(self.edits.max()) * 2 + 1), SEGMENT + 64
-        text = np.concatenate([np.zeros(pad, np.uint8), data, np.zeros(pad + SEGMENT, np.uint8)])
+        text = np.concatenate([np.zeros(pad, np.uint32), data, np.zeros(pad + SEGMENT, np.uint32)])
         lanes = np.arange(width, dtype=np.int16)[:, None]
         cost = np.zeros((width + 1, len(item)), np.int16)  # a copy may start on any diagonal of the band
         cost[width] = SEGMENT
@@ -147,30 +173,31 @@ class Items:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-               item_text: str = "text") -> DataFrame:
+               item_text: str = "text", shortest: int = SHORTEST) -> DataFrame:
     """Add ``leaks`` to every row: the benchmark items it copies from, each with place and edits.
 
-    Any ``SEGMENT`` bytes of an item count as copied, and shorter items as a whole.
+    Any ``SEGMENT`` characters of an item count as copied, and shorter items as a whole.
     ``start`` and ``end`` (bytes) span the copied segments, and ``edits`` is the least
     number over them. A text without copies, or a null one, has an
-    empty list. Items without text or under ``SHORTEST`` bytes match nothing. An input column named ``leaks`` is replaced.
+    empty list. Items without text or under ``shortest`` characters (``GRAM`` at least) match nothing. An input column named ``leaks`` is replaced.
     """
     leaks = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())]))
     found = docs.drop("leaks")
     passes = []
-    for items in benchmark_passes(benchmark.select(item, item_text).filter(F.col(item_text).isNotNull())):
+    for items in benchmark_passes(benchmark.select(item, item_text).filter(F.col(item_text).isNotNull()), shortest):
         def prepare(items: Items = items) -> Callable[[pa.RecordBatch], list[pa.Array]]:
             items.index()
 
             def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-                data, starts = utf8(batch.column(text))
-                data, out = FOLD[data], []
-                for a, b in zip(starts[:-1], starts[1:]):
+                out = []
+                for value in batch.column(text).to_pylist():
+                    data, kept = fold(value or "")
                     merged: dict[int, list[int]] = {}
-                    for name, start, end, edits in items.search(data[a:b]):
+                    for name, start, end, edits in items.search(data):
                         m = merged.setdefault(name, [start, end, edits])
                         m[:] = min(m[0], start), max(m[1], end), min(m[2], edits)
-                    out.append([{"item_id": k, "start": s, "end": e, "edits": n} for k, (s, e, n) in sorted(merged.items())])
+                    out.append([{"item_id": k, "start": len(value[:kept[s]].encode()), "end": len(value[:kept[e - 1] + 1].encode()), "edits": n}
+                                for k, (s, e, n) in sorted(merged.items())])
                 return [pa.array(out, leaks)]
 
             return compute
@@ -181,18 +208,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     return found.withColumn("leaks", F.concat(*passes) if passes else empty).drop(*passes)
 
 
-def benchmark_passes(items: DataFrame) -> Iterator[Items]:
+def benchmark_passes(items: DataFrame, shortest: int) -> Iterator[Items]:
     """The benchmark in parts of a bounded size, read one after the other."""
     part: list[tuple[int, str]] = []
     size = 0
     for key, text in items.orderBy(*items.columns).toLocalIterator():
         part.append((key, text))
-        size += len(text.encode())
-        if size >= BYTES_PER_PASS:
-            yield Items(part)
+        size += len(text)
+        if size >= CHARS_PER_PASS:
+            yield Items(part, shortest)
             part, size = [], 0
     if part:
-        yield Items(part)
+        yield Items(part, shortest)
 
 
 def find_document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

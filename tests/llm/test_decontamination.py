@@ -2,6 +2,7 @@
 
 import random
 
+from chainscope.llm import decontamination
 from chainscope.llm.decontamination import find_leaks
 
 r = random.Random(8)
@@ -35,6 +36,31 @@ def test_copies_are_found_and_clean_texts_stay(spark):
     assert texts["exact"][leak["start"]:leak["end"]] == items[3] and leak["edits"] == 0
 
 
+def test_accents_and_indents_count_like_other_characters(spark):
+    item = prose(40).replace("e", "é")
+    changed = "".join("#" if i % 18 == 9 else c for i, c in enumerate(item))  # made-up: one character in 18 replaced
+    code = "".join(f"def total_{k}(rows):\n    for row in rows:\n        if row is None:\n            return {k}\n" for k in range(9))
+    benchmark = spark.createDataFrame([(1, item), (2, code), (3, "Só isto aqui?")], "item_id int, text string")
+    texts = [prose(30) + changed, code.replace("    ", " " * 16), "x " * 900 + "só isto aqui? " + "y " * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r["id"]: [m["item_id"] for m in r["leaks"]] for r in find_leaks(docs, benchmark, shortest=12).collect()}
+    assert found == {0: [1], 1: [2], 2: [3]}
+    leak = find_leaks(docs, benchmark, shortest=12).filter("id = 2").first()["leaks"][0]
+    assert texts[2].encode()[leak["start"]:leak["end"]].decode() == "só isto aqui?"
+
+
+def test_stretches_of_a_long_text_lose_no_copy(monkeypatch):
+    items = decontamination.Items([(n, prose(40)) for n in range(30)])
+    items.index()
+    codes = lambda k: "".join(map(chr, items.data[items.starts[k]:items.starts[k + 1]]))
+    text = decontamination.fold(" ".join(codes(r.randrange(30))[:150] + prose(20) for _ in range(80)))[0]
+    whole = set(items.search(text))
+    monkeypatch.setattr(decontamination, "COUNTED", 50)
+    assert {m[:1] for m in items.search(text)} == {m[:1] for m in whole}
+    covered = lambda found: {(item, place) for item, start, end, _ in found for place in range(start, end)}
+    assert covered(whole) == covered(items.search(text))
+
+
 def test_no_benchmark_or_no_documents(spark):
     docs = spark.createDataFrame([(1, "abc")], "id int, text string")
     none = docs.limit(0).selectExpr("id item_id", "text")
