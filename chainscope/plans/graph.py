@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainscope.operators import graph as g
+from chainscope.operators.communities import communities
 from chainscope.operators import holdings as hops
 from chainscope.plans.common import Folder, materialize
 from chainscope.plans.holdings import PERIOD_CHANGE_DAILY_SQL, PROTOCOL_DIRECTORY_SQL
@@ -121,6 +122,11 @@ def merge_snapshots(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANG
     return g.merge_snapshots(daily_links(spark, data_dir, start, end))
 
 
+def network_communities(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]) -> DataFrame:
+    """The classes that colour the network chart: groups of closely linked nodes in the merged graph of [start, end)."""
+    return communities(merge_snapshots(spark, data_dir, start, end))
+
+
 def node_degrees(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1]) -> DataFrame:
     grouped, links = _daily(spark, data_dir, start, end, reused=True)
     return g.node_degrees(g.node_sizes(grouped, links, "usd", by=["day"]), g.net_edges(links, by=["day"]))
