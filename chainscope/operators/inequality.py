@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
+from chainscope.functions.order_changes import weighted_rank_sums
 from chainscope.functions.ranking import ascending_weighted_sums, gini_from_sums, value_ranks
+from chainscope.session import shared_dir
 
 DEFAULT_EDGES = (0, 1, 10, 100, 1000, 10000, 100000, 1000000, math.inf)
 
@@ -115,43 +118,71 @@ def wealth_summary(holders: DataFrame, quotes: DataFrame, top: float = 90, botto
                       "ratio")
 
 
-def balance_spans(flows: DataFrame, start, end) -> DataFrame:
-    """Per (asset, address): running balance spans clipped to [start, end], positive ones only.
+def balance_changes(flows: DataFrame, start, end) -> DataFrame:
+    """(asset, day, value, copies): how many positive balances of a size come or go on each day of [start, end].
 
     ``flows`` is a daily net flow (one row per asset, address and date). The running sum is a window per address
-    ordered by day, whose size is bounded by the address's active days. Each
-    change holds until the day before the next change.
+    ordered by day, whose size is bounded by the address's active days. What happened before ``start`` counts as of
+    that day, where changes that cancel out leave no row.
     """
     lo, hi = dates.to_date(start), dates.to_date(end)
     f = flows.filter(F.col("date") <= F.lit(hi)).select("asset", "address", "date", "net")
     w = Window.partitionBy("asset", "address").orderBy("date")
-    running = (f.withColumn("balance", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_next", F.lead("date").over(w)))
-    span_lo = F.greatest(F.col("date"), F.lit(lo))
-    span_hi = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(hi)), F.lit(hi))
-    return (running.filter(F.col("balance") > 0)
-            .select("asset", "address", "balance", span_lo.alias("span_lo"), span_hi.alias("span_hi"))
-            .filter(F.col("span_lo") <= F.col("span_hi")))
+    after = F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    running = f.select("asset", "address", "date", after.alias("after")).withColumn("before", F.lag("after").over(w))
+    both = F.array(F.struct(F.col("after").cast("double").alias("value"), F.lit(1).alias("copies")),
+                   F.struct(F.col("before").cast("double").alias("value"), F.lit(-1).alias("copies")))
+    return (running.select("asset", F.greatest("date", F.lit(lo)).alias("day"), F.inline(both)).filter(F.col("value") > 0)
+            .groupBy("asset", "day", "value").agg(F.sum("copies").alias("copies")).filter(F.col("copies") != 0))
 
 
-def daily_gini(flows: DataFrame, start="2024-01-01", end="2024-12-30", assets: DataFrame | None = None) -> DataFrame:
+def value_ranges(changes: DataFrame, size: int) -> DataFrame:
+    """Add ``range``, which ascends with the value: ranges span a factor of 1024 at most and about ``size`` changes.
+
+    Their borders come from a quantile sketch of each asset, so it doesn't matter how close together its values lie.
+    """
+    steps = 256
+    sketch = changes.groupBy("asset").agg(
+        F.least(F.ceil(F.count(F.lit(1)) / size), F.lit(steps)).alias("_ranges"),
+        F.percentile_approx("value", [i / steps for i in range(1, steps)], 4 * steps).alias("_borders"))
+    place = F.when(F.col("_ranges") == 1, 0).otherwise(
+        F.floor(F.size(F.filter("_borders", lambda b: b < F.col("value"))) * F.col("_ranges") / steps))
+    return (changes.join(sketch, "asset")
+            .withColumn("range", (F.floor(F.log2("value") / 10) * steps + place).cast("long")).drop("_ranges", "_borders"))
+
+
+def daily_gini(flows: DataFrame, start="2024-01-01", end="2024-12-30", assets: DataFrame | None = None,
+               range_size: int = 1 << 16) -> DataFrame:
     """Gini of positive balances per asset for every day in [start, end], quiet days included.
 
-    Only positive spans are expanded to days (holders x days, the size of the
-    input the measure needs); days without holders get holders 0 and a null Gini.
+    The work grows with the changes of balances, not with holders times days:
+    each range of values keeps its rank sums up to date as balances enter and
+    leave it, and a day combines the ranges of its asset. Days without holders get holders 0 and a null Gini.
     ``assets`` (an ``asset`` column) lists the assets of the day grid; pass a
     cheap source of it, such as the raw table's asset column, so the grid does
     not re-derive the flows. It defaults to the assets of ``flows``.
     """
     lo, hi = dates.to_date(start), dates.to_date(end)
-    days = (balance_spans(flows, lo, hi)
-            .select("asset", F.col("balance").cast("double").alias("balance"),
-                    F.explode(F.sequence("span_lo", "span_hi")).alias("day")))
-    g = gini_by_group(days, ["asset", "day"], "balance")
+    shared_dir(flows.sparkSession)
+    changes = value_ranges(balance_changes(flows, lo, hi).checkpoint(), range_size)
+
+    def follow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sums = weighted_rank_sums(rows["day"].to_numpy(), rows["value"].to_numpy(), rows["copies"].to_numpy())
+        return sums.assign(asset=key[0], range=key[1])
+
+    sums = (changes.withColumn("day", F.unix_date("day")).groupBy("asset", "range")
+            .applyInPandas(follow, "asset string, range long, day int, n double, sum_x double, sum_ix double"))
+    until = F.coalesce(F.lead("day").over(Window.partitionBy("asset", "range").orderBy("day")) - 1, F.unix_date(F.lit(hi)))
+    daily = (sums.withColumn("until", until).filter(F.col("n") > 0)
+             .withColumn("day", F.explode(F.sequence(F.date_from_unix_date("day"), F.date_from_unix_date("until")))))
+    below = F.sum("n").over(Window.partitionBy("asset", "day").orderBy("range")) - F.col("n")
+    total = (daily.withColumn("sum_ix", F.col("sum_ix") + below * F.col("sum_x"))
+             .groupBy("asset", "day").agg(*[F.sum(c).alias(c) for c in ("n", "sum_x", "sum_ix")]))
+    g = gini_from_sums(total)
     grid = (assets if assets is not None else flows).select("asset").distinct().select(
         "asset", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     return (grid.join(g, ["asset", "day"], "left")
-            .select("asset", "day", F.coalesce(F.col("holders"), F.lit(0)).cast("long").alias("holders"), "gini"))
+            .select("asset", "day", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("holders"), "gini"))
 
 
 def balance_quantiles(holders: DataFrame, quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
