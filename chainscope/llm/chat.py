@@ -29,6 +29,8 @@ class Layout:
 
     Either ``turns`` names a list whose items hold a role and a text field, or
     ``fields`` lists (role, field) pairs in speaking order. ``optional`` fields may be absent.
+    A turn's text may also be a list of parts with a field ``text`` each. Fields named in ``repeats`` may stand
+    beside the turns and say nothing new.
     """
 
     name: str
@@ -38,18 +40,26 @@ class Layout:
     roles: dict[str, str] = field(default_factory=dict)
     fields: tuple[Turn, ...] = ()
     optional: tuple[str, ...] = ()
+    repeats: tuple[str, ...] = ()
 
     def paths(self) -> list[frozenset[str]]:
         """Every set of field paths that a record of this layout may have."""
         if self.turns:
-            return [frozenset({f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"})]
+            text = f"{self.turns}[].{self.text}"
+            parts = {f"{text}[].text", f"{text}[].type"}
+            texts = [{text}, parts, parts | {text}]
+            return [frozenset({f"{self.turns}[].{self.role}", *own, *more}) for own in texts
+                    for n in range(len(self.repeats) + 1) for more in itertools.combinations(self.repeats, n)]
         always = {path for _, path in self.fields} - set(self.optional)
         return [frozenset(always.union(some)) for n in range(len(self.optional) + 1)
                 for some in itertools.combinations(self.optional, n)]
 
     def read(self, record: dict) -> list[Turn]:
+        """The turns of a record; a ``ValueError`` if one of them is no turn or has a part without text."""
         if self.turns:
-            return [(self.roles.get(role := as_text(t.get(self.role)), role), as_text(t.get(self.text)))
+            if not all(isinstance(t, dict) for t in record[self.turns]):
+                raise ValueError("a turn without fields")
+            return [(self.roles.get(role := as_text(t.get(self.role)), role), joined_parts(t.get(self.text)))
                     for t in record[self.turns]]
         joined: list[Turn] = []
         for role, path in self.fields:
@@ -61,7 +71,7 @@ class Layout:
 
 
 LAYOUTS = (
-    Layout("messages", "messages", "role", "content"),
+    Layout("messages", "messages", "role", "content", repeats=("prompt",)),
     Layout("conversations", "conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     Layout("instruction", fields=(("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")),
            optional=("system", "input")),
@@ -76,6 +86,15 @@ def as_text(value: object) -> str:
     return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
+def joined_parts(value: object) -> str:
+    """A turn's text, which may come as a list of parts."""
+    if not isinstance(value, list):
+        return as_text(value)
+    if not all(isinstance(part, dict) and isinstance(part.get("text"), str) for part in value):
+        raise ValueError("a part without text")
+    return "".join(part["text"] for part in value)
+
+
 def field_paths(value: object, at: str = "") -> set[str]:
     """The paths of all leaves of a nested record; items of a list share ``[]``."""
     if isinstance(value, dict):
@@ -130,15 +149,19 @@ def parse(formatted: str) -> list[Turn]:
 def format_records(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``layout``, ``formatted`` and ``loss_spans`` for a column of JSON records.
 
-    All three are null for a null, broken or unknown record. Input columns of these names are replaced.
+    All three are null for a null, broken or unknown record, also if only one of its turns is broken. Input columns of these names are replaced.
     """
     def convert(text: str | None) -> tuple[str | None, str | None, list[int] | None]:
         try:
             value = json.loads(text or "null")
-        except ValueError:
-            return None, None, None
-        layout = KNOWN.get(fingerprint(field_paths(value) & USED)) if isinstance(value, dict) else None
-        return (layout.name, *render(layout.read(value))) if layout else (None, None, None)
+            layout = KNOWN.get(fingerprint(field_paths(value) & USED)) if isinstance(value, dict) else None
+            if layout:
+                formatted, spans = render(layout.read(value))
+                formatted.encode()  # half of a surrogate pair, as an escape may leave it, is no text
+                return layout.name, formatted, spans
+        except (ValueError, RecursionError):
+            pass
+        return None, None, None
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         found = [convert(text) for text in batch.column(record).to_pylist()]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainscope.session import run_dir
 from chainscope.sources import tables
+from chainscope.sources.sinks import names
 
 SLOTS = 8192
 #: Bytes that storing a record takes besides its text.
@@ -124,7 +125,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40, store:
 
     A null text has no bytes and counts as empty; repeated rows are placed each
     for itself. ``store`` keeps the versioned map (default: a new folder under
-    the shared folder): an existing map is edited and saved as the next version.
+    the shared folder): a store without a map gets version 1, and an existing map is edited and saved as the next version.
     """
     work = run_dir(spark, "shards")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -134,8 +135,9 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40, store:
      .write.parquet(f"{work}/records"))
     records = spark.read.parquet(f"{work}/records")
     loads, rows = slot_loads(records)
-    if store is None:
-        store, version, placed = f"{work}/map", 1, place_slots(loads, shards)
+    store = store or f"{work}/map"
+    if not names(spark, store):
+        version, placed = 1, place_slots(loads, shards)
     else:
         version, placed = load_slot_map(spark, store)
         version, placed = version + 1, rebalance(placed, loads, shards)
