@@ -192,6 +192,33 @@ def prune_by_degree(merged: DataFrame, degrees: DataFrame, min_degree: int = 80)
             .select("source", "target", "size", "last_day"))
 
 
+def network_documents(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """One row a day with all its nodes and links, as stored for the network page. A day without nodes has no row."""
+    listed = nodes.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("nodes"))
+    linked = links.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("source", "target", "size"))).alias("links"))
+    return listed.join(linked, "day", "left")
+
+
+def combine_networks(documents: DataFrame, min_degree: int = 80) -> DataFrame:
+    """One graph from daily graph documents: nodes with their degree, links with their summed size, and the days of both.
+
+    A node's degree counts the daily links that touch it, a self-link twice.
+    Nodes below ``min_degree`` drop out together with their links, in one pass.
+    Node rows have their name as ``source`` and ``target``.
+    """
+    links = documents.select("day", F.inline("links"))
+    degrees = links.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    days = F.array_sort(F.collect_set("day")).alias("days")
+    nodes = documents.select("day", F.inline("nodes")).groupBy("node").agg(days).join(degrees, "node", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
+    kept = nodes.filter(F.col("degree") >= min_degree)
+    merged = links.groupBy("source", "target").agg(F.sum("size").alias("size"), days)
+    for end in ("source", "target"):
+        merged = merged.join(kept.select(F.col("node").alias(end)), end, "left_semi")
+    return (kept.select(F.lit("node").alias("kind"), F.col("node").alias("source"), F.col("node").alias("target"),
+                        F.lit(None).cast("double").alias("size"), "degree", "days")
+            .unionByName(merged.select(F.lit("link").alias("kind"), "source", "target", "size", F.lit(None).cast("long").alias("degree"), "days")))
+
+
 def links_in_window(daily_links: DataFrame, start, end, span: int = 2) -> DataFrame:
     """Each daily link repeated for every as-of day of [start, end) whose trailing window holds it."""
     hi = dates.to_date(end)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainscope.functions import dates
 from chainscope.operators import graph as g
 from chainscope.operators.communities import communities
 from chainscope.operators import holdings as hops
@@ -13,6 +16,7 @@ from chainscope.plans.holdings import PERIOD_CHANGE_DAILY_SQL, PROTOCOL_DIRECTOR
 from chainscope.plans.resolution import APPLY_ISSUER_OVERRIDES_SQL, MATCH_TOKENS_SQL
 from chainscope.session import input_store, shared_dir
 from chainscope.sources import sinks
+from chainscope.sources.files import read_network_documents, read_network_snapshots
 
 START = "2024-06-03"
 RANGE = ("2024-06-01", "2024-07-01")
@@ -156,6 +160,12 @@ def shared_exposure(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANG
     return g.type_overlap(materialize(g.exposure_levels(folder.holdings, folder.protocols, start, end)))
 
 
+def _days(spark: SparkSession, start, end) -> DataFrame:
+    """One row for each ``day`` of [start, end)."""
+    return spark.range(1).select(F.explode(F.sequence(
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("day"))
+
+
 def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RANGE[1],
                       store: str | None = None) -> DataFrame:
     """Store one type-level graph per day of [start, end), replacing days already stored.
@@ -166,8 +176,7 @@ def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RA
     left without links replaces what was stored for it. ``store`` defaults to a folder that belongs to this data folder.
     """
     root = (store or input_store(spark, "networks", data_dir)).rstrip("/")
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("day"))
+    days = _days(spark, start, end)
     grouped, links = _daily(spark, data_dir, start, end, reused=True)
     sinks.overwrite_partitions(
         g.net_edges(links, by=["day"]).unionByName(days, allowMissingColumns=True), f"{root}/links", ["day"])
@@ -178,6 +187,27 @@ def backfill_networks(spark: SparkSession, data_dir: str, start=RANGE[0], end=RA
     return stored.filter((F.col("day") >= lo) & (F.col("day") < hi)).select("day", "source", "target", "size")
 
 
+def combine_stored_networks(spark: SparkSession, data_dir: str, start="2024-02-04", end="2024-03-04", min_degree: int = 80,
+                            store: str | None = None) -> DataFrame:
+    """Combine the stored daily graphs of [start, end] into the one graph that the network page shows.
+
+    Stores each day's graph as a JSON document under ``store/documents``, reads
+    the documents of the range back, and writes the combined graph as one JSON
+    document with ``nodes`` and ``links`` to ``store/combined``. Days without a graph are skipped.
+    """
+    root = (store or input_store(spark, "networks", data_dir)).rstrip("/")
+    backfill_networks(spark, data_dir, start, dates.to_date(end) + dt.timedelta(days=1), root)
+    nodes, links = read_network_snapshots(spark, root, start, end)
+    # A day that has no graph any more gets an empty document in place of an old one.
+    sinks.overwrite_partitions(_days(spark, start, dates.to_date(end) + dt.timedelta(days=1)).join(g.network_documents(nodes, links), "day", "left"),
+                               f"{root}/documents", ["day"], "json")
+    combined = materialize(g.combine_networks(read_network_documents(spark, f"{root}/documents", start, end), min_degree))
+    listed = lambda kind, *columns: F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*columns)))).alias(f"{kind}s")
+    sinks.export(combined.agg(listed("node", F.col("source").alias("node"), "degree", "days"),
+                              listed("link", "source", "target", "size", "days")), f"{root}/combined", "json")
+    return combined
+
+
 # Reference SQL (DuckDB) for the default parameters, over views named after the tables.
 # Edges of the daily change from 2024-06-03: the issuer is the resolved issuer's name (symbol index, override,
 # then fuzzy match), else the token's node, else UNKNOWN; a USD decrease runs holder -> issuer.

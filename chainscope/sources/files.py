@@ -104,6 +104,30 @@ def read_protocol_documents(spark: SparkSession, path: str, slugs: list[str] | N
     return docs.filter(F.col("slug").isin(*slugs)) if slugs is not None else docs
 
 
+def read_document_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every fetch of every protocol document from files under ``slug=<slug>/fetched_us=<epoch microseconds>``.
+
+    The columns are those of the ``tvl_documents`` table, and ``unreadable``, the text of a file that is no such
+    document (null otherwise). A file without an id or chains keeps its row.
+    """
+    configure(spark)
+    schema = T.StructType([*DOCUMENT_SCHEMA.fields, T.StructField("unreadable", T.StringType()),
+                           T.StructField("slug", T.StringType()), T.StructField("fetched_us", T.LongType())])
+    raw = (spark.read.schema(schema).option("multiLine", "true").option("columnNameOfCorruptRecord", "unreadable").json(path))
+    whole = F.col("unreadable").isNull()  # of a broken file, the part before the break would be read
+    chains = F.transform_values("chainTvls", lambda _, v: F.struct(v["tokensInUsd"].alias("tokens_in_usd"), v["tokens"].alias("tokens")))
+    return raw.select("slug", F.timestamp_micros("fetched_us").alias("fetched_at"), F.when(whole, F.col("id")).alias("id"),
+                      F.when(whole, chains).alias("chain_tvls"), "unreadable")
+
+
+def read_network_documents(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Stored graph documents (day, nodes, links) with ``start <= day <= end``, one a day."""
+    configure(spark)
+    schema = ("nodes array<struct<node:string,size:double>>, links array<struct<source:string,target:string,size:double>>, day date")
+    day = F.col("day")
+    return spark.read.schema(schema).json(path).filter((day >= F.lit(str(start)).cast("date")) & (day <= F.lit(str(end)).cast("date")))
+
+
 def read_network_snapshots(spark: SparkSession, root: str, start, end) -> tuple[DataFrame, DataFrame]:
     """Stored daily graphs (nodes, links) with ``start <= day <= end``.
 

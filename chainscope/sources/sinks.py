@@ -59,10 +59,10 @@ def truncate(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+     .partitionBy(*partition_by).format(fmt).save(path))
 
 
 def publish_batch(df: DataFrame, table: str, batch: str, column: str = "load_batch") -> bool:
