@@ -17,6 +17,7 @@ import hashlib
 import heapq
 import os
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
@@ -36,7 +37,7 @@ from chainscope.sources import tables
 #: Runs of a block, and blocks or merged runs that one merge takes.
 RADIXES, FAN_IN = 32, 48
 #: Bytes of text in a block, characters that are cut into words at once, and words that a task remembers.
-BLOCK_BYTES, PIECE_CHARS, REMEMBERED = 4 << 20, 1 << 20, 400_000
+BLOCK_BYTES, PIECE_CHARS, REMEMBERED = 4 << 20, 1 << 20, 600_000
 #: A link's place in the sort order: B id, A id and the document's place in its block.
 ID_BITS, DOC_BITS = 20, 24
 #: A single space between two other characters: no token of either side reaches across it.
@@ -53,7 +54,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class Sides:
-    """Both tokenizers, opened anew in each task from their files' contents."""
+    """Both tokenizers, opened in each Python worker from their files' contents."""
 
     def __init__(self, a_json: bytes, b_model: bytes) -> None:
         self.a_json, self.b_model = a_json, b_model
@@ -140,6 +141,19 @@ class AlignedWords:
         self.link_start = sums_before(self.counts[:, 3])[:-1]
 
 
+#: What this Python worker has learned, kept from one task to the next.
+_known: dict[tuple[int, int], AlignedWords] = {}
+
+
+def known_words(sides: Sides) -> AlignedWords:
+    key = zlib.crc32(sides.a_json), zlib.crc32(sides.b_model)
+    if key not in _known:
+        sides.open()
+        _known.clear()
+        _known[key] = AlignedWords(sides)
+    return _known[key]
+
+
 class Tokens:
     """The ids of some words on one side, one after the other, and how many each word has."""
 
@@ -256,8 +270,7 @@ def write_blocks(docs: DataFrame, text: str, sides: Sides, path: str) -> DataFra
               .add("runs", ArrayType(StructType.fromDDL("radix int, run binary"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides.open()
-        known, block = AlignedWords(sides), TaskContext.get().partitionId() << 32
+        known, block = known_words(sides), TaskContext.get().partitionId() << 32
         for batch in slices(batches, "\ntext", BLOCK_BYTES):
             counts, digests, links, times = align_block(batch.column(0).to_pylist(), known)
             later = pa.array(np.zeros(len(batch), np.int64))  # filled in once the whole corpus is counted
