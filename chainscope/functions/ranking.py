@@ -141,6 +141,23 @@ def top_n_per_group(df: DataFrame, by: list[str], order: list[Column], n: int, r
             .filter(F.col(rank) <= n))
 
 
+def next_value(df: DataFrame, by: list[str], at: str, value: str, out: str = "next_value") -> DataFrame:
+    """Add the ``value`` of the next row of the group in time order (``at`` is a timestamp), null for the last one.
+
+    Every month of a group is ordered by itself, and its last row takes the
+    first value of the group's next month with rows. So only one row a month meets in one task, not the whole history.
+    """
+    ranged = df.withColumn("_month", F.trunc(at, "month"))
+    heads = ranged.groupBy(*by, "_month").agg(F.min_by(value, at).alias("_head"))
+    later = heads.select(*by, "_month", F.lead("_head").over(Window.partitionBy(*by).orderBy("_month")).alias("_later"))
+    inside = Window.partitionBy(*by, "_month").orderBy(at)
+    is_last = F.lead(F.lit(1)).over(inside).isNull()
+    return (ranged.withColumn("_next", F.lead(value).over(inside)).withColumn("_last", is_last)
+            .join(later, [*by, "_month"])
+            .withColumn(out, F.when(F.col("_last"), F.col("_later")).otherwise(F.col("_next")))
+            .drop("_month", "_next", "_last", "_later"))
+
+
 def ordered_prefix_sums(df: DataFrame, by: list[str], position: str, value: str, bucket_size: int = 1024) -> DataFrame:
     """Add ``before``: the sum of ``value`` over rows of the group with a smaller ``position``.
 

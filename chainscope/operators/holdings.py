@@ -283,7 +283,7 @@ def approx_token_spread(fact: DataFrame, lg_k: int = 14) -> DataFrame:
     Uses mergeable HLL sketches (partial aggregation before the shuffle). The
     sketch keeps exact coupon lists while small, so small counts are exact.
     """
-    return (fact.filter(F.col("quantity") > 0)
+    return (fact.filter((F.col("quantity") > 0) & ~F.isnan("quantity"))
             .select("token_name", dates.epoch_day("date").alias("day"), "id")
             .groupBy("token_name", "day")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("protocols")))

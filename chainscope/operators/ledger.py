@@ -68,6 +68,18 @@ def holders_as_of(ledger: DataFrame, as_of="2024-06-30") -> DataFrame:
     return bal.filter(F.col("balance") > 0)
 
 
+def overflowing_holders(ledger: DataFrame, as_of="2024-06-30") -> DataFrame:
+    """Addresses whose receipts or payments up to ``as_of`` sum to over 38 digits, with both sums as doubles.
+
+    Their balance can't be stated exactly, so ``holders_as_of`` leaves them out.
+    """
+    flows = legs(ledger.filter(F.col("date") <= F.lit(dates.to_date(as_of))))
+    sums = flows.groupBy("asset", "address").agg(
+        F.try_sum("inflow").isNull().alias("_in"), F.try_sum("outflow").isNull().alias("_out"),
+        F.sum(F.col("inflow").cast("double")).alias("inflow"), F.sum(F.col("outflow").cast("double")).alias("outflow"))
+    return sums.filter(F.col("_in") | F.col("_out")).drop("_in", "_out")
+
+
 def top_holders(holders: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest balances per asset, ties by address; skew-proof salted top-n."""
     order = [F.col("balance").desc(), F.col("address").asc()]

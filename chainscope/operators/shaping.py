@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions import dates
-from chainscope.functions.ranking import global_dense_rank, ordered_prefix_sums, top_n_per_group
+from chainscope.functions.ranking import global_dense_rank, next_value, ordered_prefix_sums, top_n_per_group
 
 OTHER = "Other"
 
@@ -100,8 +100,7 @@ def first_drop_near_event(prices: DataFrame, events: DataFrame, lookback: int =
     broadcast for the range condition on time.
     """
     valid = prices.filter(F.col("price").isNotNull())
-    w = Window.partitionBy("coin_id").orderBy("ts")
-    drops = valid.withColumn("_next", F.lead("price").over(w)).filter(F.col("_next") < F.col("price"))
+    drops = next_value(valid, ["coin_id"], "ts", "price", "_next").filter(F.col("_next") < F.col("price"))
     ev = events.select("coin_id", "event_date",
                        F.timestamp_seconds(F.unix_date(F.date_sub("event_date", lookback)).cast("long") * 86400)
                        .alias("_from"))

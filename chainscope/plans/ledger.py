@@ -38,6 +38,11 @@ def transfer_amount_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.amount_rejects(tables.read_table(spark, data_dir, "token_transfers"))
 
 
+def overflowing_holders(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Holders whose sums are too large for an exact balance and are therefore missing from ``holders_as_of``."""
+    return led.overflowing_holders(ledger(spark, data_dir), as_of)
+
+
 def exclude_transfers(spark: SparkSession, data_dir: str, addresses=("0x0000000000000000000000000000000000000000",)) -> DataFrame:
     """Ledger rows whose sender and receiver are outside the list (default: the zero address)."""
     out = led.exclude_transfers(ledger(spark, data_dir), addresses)

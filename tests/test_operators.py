@@ -190,6 +190,13 @@ def test_daily_net_flow_self_transfer_and_nulls(spark):
     assert got == {"a": (5, 5, 0), "b": (0, 0, 0)}
 
 
+def test_holders_with_sums_beyond_38_digits_are_reported(spark):
+    day, most = dt.date(2024, 1, 1), 10 ** 38 - 1
+    led = ledger_rows(spark, [("t", day, "a", "b", most), ("t", day, "c", "b", most), ("t", day, "b", "d", 5)])
+    assert [(r.address, r.inflow, r.outflow) for r in ledger.overflowing_holders(led).collect()] == [("b", 2e38, 5.0)]
+    assert {r.address for r in ledger.holders_as_of(led).collect()} == {"d"}
+
+
 def test_pyramid_bins(spark):
     holders = balances(spark, [5, 10, 100])
     quotes = spark.createDataFrame([("t", 1, 1.0, None, 1.0)],

@@ -1,5 +1,6 @@
 """Distributed exact ranking helpers agree with direct single-machine computations."""
 
+import datetime as dt
 import decimal
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chainscope.functions.ranking import global_dense_rank, ordered_prefix_sums, top_n_per_group, value_ranks
+from chainscope.functions.ranking import global_dense_rank, next_value, ordered_prefix_sums, top_n_per_group, value_ranks
 from chainscope.operators import inequality, stakes
 
 
@@ -102,3 +103,16 @@ def test_box_histogram_density_match_numpy(spark):
     for _, (x, d) in dens.items():
         direct = np.exp(-((x - vs) ** 2) / (2 * h * h)).sum() / (len(vs) * h * np.sqrt(2 * np.pi))
         assert d == pytest.approx(direct, rel=1e-9)
+
+
+def test_next_value_crosses_months(spark):
+    r = random.Random(4)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(c, base + dt.timedelta(days=d), r.random()) for c in "ab" for d in r.sample(range(400), 40)]
+    expected = {}
+    for c in "ab":
+        own = sorted((t, v) for k, t, v in rows if k == c)
+        expected |= {(c, v): after[1] if after else None for (_, v), after in zip(own, [*own[1:], None])}
+    found = next_value(spark.createDataFrame(rows, "coin string, ts timestamp, v double"), ["coin"], "ts", "v")
+    assert found.columns == ["coin", "ts", "v", "next_value"]
+    assert {(row["coin"], row["v"]): row["next_value"] for row in found.collect()} == expected
