@@ -68,6 +68,29 @@ def holders_as_of(ledger: DataFrame, as_of="2024-06-30") -> DataFrame:
     return bal.filter(F.col("balance") > 0)
 
 
+def balance_age(ledger: DataFrame, as_of="2024-06-30") -> DataFrame:
+    """Each asset's balances at the end of ``as_of`` by the month in which holders received them.
+
+    The units received longest ago leave first, so a balance consists of the latest units received. A transfer to
+    oneself receives nothing. ``holders`` counts the addresses that still hold units of the month, and ``share`` is
+    the month's part of all balances. Transfers are summed by address and month before anything is ordered, so a
+    busy address brings one row a month.
+    """
+    moved = ledger.filter((F.col("date") <= F.lit(dates.to_date(as_of))) & ~F.col("address_from").eqNullSafe(F.col("address_to")))
+    months = (legs(moved).groupBy("asset", "address", F.trunc("date", "month").alias("received_month"))
+              .agg(F.try_sum("inflow").alias("inflow"), F.try_sum("outflow").alias("outflow")))
+    holder = Window.partitionBy("asset", "address")
+    later = holder.orderBy(F.col("received_month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    total = (F.try_sum("inflow").over(holder) - F.try_sum("outflow").over(holder)).cast(AMOUNT)
+    held = months.select("asset", "received_month", "inflow", total.alias("_balance"),
+                         F.coalesce(F.try_sum("inflow").over(later), F.lit(0).cast(AMOUNT)).alias("_later"))
+    units = F.least(F.col("inflow"), F.col("_balance") - F.col("_later"))
+    ages = (held.withColumn("_units", units).filter((F.col("_balance") > 0) & (F.col("_units") > 0))
+            .groupBy("asset", "received_month")
+            .agg(F.sum(F.col("_units").cast("double")).alias("amount"), F.count(F.lit(1)).alias("holders")))
+    return ages.withColumn("share", F.col("amount") / F.sum("amount").over(Window.partitionBy("asset")))
+
+
 def overflowing_holders(ledger: DataFrame, as_of="2024-06-30") -> DataFrame:
     """Addresses whose receipts or payments up to ``as_of`` sum to over 38 digits, with both sums as doubles.
 

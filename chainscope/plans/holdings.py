@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainscope.operators import attribution
 from chainscope.operators import dimension as dim
 from chainscope.operators import holdings as ops
 from chainscope.plans.common import holdings, materialize, protocols
@@ -51,6 +52,11 @@ def protocol_holdings_sums(spark: SparkSession, data_dir: str, protocol: str = "
     return ops.protocol_holdings_sums(holdings(spark, data_dir), protocols(spark, data_dir), protocol, granularity)
 
 
+def attribute_tvl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protocol's monthly change in value locked, split into tokens that came in, tokens that left and price moves."""
+    return attribution.attribute_changes(holdings(spark, data_dir))
+
+
 def opened_closed_months(spark: SparkSession, data_dir: str, month1=(2024, 5), month2=(2024, 6)) -> DataFrame:
     return ops.opened_closed_months(holdings(spark, data_dir), tuple(month1), tuple(month2))
 
@@ -310,7 +316,26 @@ SELECT CAST(row_number() OVER (ORDER BY tvl DESC, name) AS INTEGER) AS rank, nam
 FROM g WHERE address IS NOT NULL ORDER BY tvl DESC, name LIMIT 50
 """
 
+# Each observation against its series' previous one; closing values look up every series' latest value at each month's end.
+ATTRIBUTE_TVL_CHANGES_SQL = """
+WITH o AS (SELECT id, chain_name, token_name, date, AVG(quantity) AS q, AVG(value_usd) AS v,
+                  CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS DATE) AS month
+           FROM holdings WHERE isfinite(quantity) AND isfinite(value_usd) AND quantity >= 0 AND value_usd >= 0 GROUP BY ALL),
+c AS (SELECT *, COALESCE(lag(q) OVER s, 0) AS q0, COALESCE(lag(v) OVER s, 0) AS v0 FROM o
+      WINDOW s AS (PARTITION BY id, chain_name, token_name ORDER BY date)),
+m AS (SELECT id, month, SUM(CASE WHEN q > q0 THEN (q - q0) * (v / q) ELSE 0 END) AS inflow_usd,
+             SUM(CASE WHEN q < q0 THEN (q0 - q) * (v0 / q0) ELSE 0 END) AS outflow_usd FROM c GROUP BY ALL),
+latest AS (SELECT m.id, m.month, o.chain_name, o.token_name, arg_max(o.v, o.date) AS v
+           FROM m JOIN o ON o.id = m.id AND o.month <= m.month GROUP BY ALL),
+closing AS (SELECT id, month, SUM(v) AS closing_usd FROM latest GROUP BY ALL)
+SELECT id, month, inflow_usd, outflow_usd,
+       closing_usd - COALESCE(lag(closing_usd) OVER (PARTITION BY id ORDER BY month), 0) - inflow_usd + outflow_usd AS price_usd,
+       closing_usd
+FROM m JOIN closing USING (id, month)
+"""
+
 REFERENCE_SQL = {
+    "attribute_tvl_changes": ATTRIBUTE_TVL_CHANGES_SQL,
     "top_protocols": TOP_PROTOCOLS_50_SQL,
     "minmax_scale": MINMAX_SCALE_SQL,
     "hierarchy_totals": HIERARCHY_TOTALS_USDX_SQL,

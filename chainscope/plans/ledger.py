@@ -62,6 +62,11 @@ def holders_as_of(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return led.holders_as_of(ledger(spark, data_dir), as_of)
 
 
+def balance_age(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each asset's balances by the month in which their holders received them, oldest units leaving first."""
+    return led.balance_age(ledger(spark, data_dir), as_of)
+
+
 def top_holders(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 20) -> DataFrame:
     return led.top_holders(holders_as_of(spark, data_dir, as_of), n)
 
@@ -170,6 +175,20 @@ FROM legs GROUP BY 1, 2, 3
 
 HOLDERS_AS_OF_2024_06_30_SQL = _HOLDERS + "SELECT * FROM holders"
 
+# A holder's units of a month: what the balance still covers once all later receipts are taken from it.
+BALANCE_AGE_SQL = _HOLDERS + """,
+receipts AS (SELECT asset, address_to AS address, CAST(date_trunc('month', date) AS DATE) AS received_month,
+                    SUM(COALESCE(amount, 0)) AS received
+             FROM ledger WHERE date <= DATE '2024-06-30' AND address_from <> address_to GROUP BY ALL),
+later AS (SELECT *, COALESCE(SUM(received) OVER (PARTITION BY asset, address ORDER BY received_month DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS later FROM receipts),
+units AS (SELECT asset, received_month, least(received, balance - later) AS units FROM later JOIN holders USING (asset, address))
+SELECT asset, received_month, SUM(CAST(units AS DOUBLE)) AS amount, COUNT(*) AS holders,
+       SUM(CAST(units AS DOUBLE)) / ANY_VALUE(total) AS share
+FROM units JOIN (SELECT asset, SUM(CAST(balance AS DOUBLE)) AS total FROM holders GROUP BY asset) USING (asset)
+WHERE units > 0 GROUP BY asset, received_month
+"""
+
 TOP_20_HOLDERS_SQL = _HOLDERS + """
 SELECT asset, CAST(rank AS INTEGER) AS rank, address, balance FROM (
   SELECT *, row_number() OVER (PARTITION BY asset ORDER BY balance DESC, address) AS rank FROM holders)
@@ -332,6 +351,7 @@ SELECT asset, date, COUNT(amount) AS transfers, COUNT(usd) AS priced, SUM(usd) A
 """
 
 REFERENCE_SQL = {
+    "balance_age": BALANCE_AGE_SQL,
     "daily_transfer_value": DAILY_TRANSFER_VALUE_SQL,
     "clean_ledger": CLEAN_LEDGER_SQL,
     "clean_ledger_removed": CLEAN_LEDGER_REMOVED_SQL,
