@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainscope.functions import dates
 from chainscope.operators import graph as g
 from chainscope.operators.communities import communities
+from chainscope.operators.exposure import look_through
 from chainscope.operators import holdings as hops
 from chainscope.plans.common import Folder, materialize
 from chainscope.plans.holdings import PERIOD_CHANGE_DAILY_SQL, PROTOCOL_DIRECTORY_SQL
@@ -43,6 +44,15 @@ def flow_edges(spark: SparkSession, data_dir: str, start=START, granularity: str
     return _edges(Folder(spark, data_dir), start, granularity).select(*EDGE_COLUMNS)
 
 
+def trace_exposure(spark: SparkSession, data_dir: str, day=START) -> DataFrame:
+    """What each protocol's holdings of one day ultimately rest on, looking through tokens issued by other holders."""
+    folder = Folder(spark, data_dir)
+    start = dates.midnight_epoch(day)
+    that_day = folder.holdings.filter((F.col("date") >= start) & (F.col("date") < start + dates.SECONDS_PER_DAY))
+    levels = hops.rollup_holdings(that_day, folder.protocols, "daily")
+    return look_through(levels.groupBy("id", "token_name").agg(F.sum("usd").alias("direct_usd")), folder.token_map)
+
+
 def category_links(spark: SparkSession, data_dir: str, start=START, granularity: str = "daily",
                    mode: str = "usd") -> DataFrame:
     return g.category_links(_grouped(spark, data_dir, start, granularity), mode)
