@@ -9,10 +9,12 @@ answers come back in the order in which the block asked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,11 @@ from chainscope.llm.arrays import binary_rows, slices
 
 #: Text bytes of a block (a longer text is a block of its own).
 BLOCK_BYTES = 4 << 20
+#: Blocks in a stored file. Spark decodes up to 4096 rows of a file at once, whatever their size.
+FILE_BLOCKS = 16
 BUCKETS_PER_PARTITION = 4
+#: Text bytes whose names a bucket takes, if the buckets are counted by the size of the corpus.
+BUCKET_BYTES = 16 << 20
 
 #: From a block's documents and its earlier answers: the bucket of each name and the names, one row of bytes each.
 Ask = Callable[[pa.StructArray, list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -31,16 +37,22 @@ Answer = Callable[[np.ndarray], tuple[np.ndarray, int, int]]
 
 
 def pack_blocks(docs: DataFrame, text: str, path: str, limit: int = BLOCK_BYTES) -> DataFrame:
-    """Store documents as rows (block, docs) at ``path``; ``docs`` holds all columns of its documents."""
+    """Store documents as rows (block, size, docs) at ``path``.
+
+    ``size`` counts the bytes of the texts; ``docs`` holds all columns of its documents.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, text, limit):
             rows = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.to_struct_array())
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), rows], names=["block", "docs"])
+            size = pc.sum(pc.binary_length(batch.column(text)), min_count=0).cast(pa.int64()).as_py()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), pa.array([size], pa.int64()), rows], names=["block", "size", "docs"])
             block += 1
 
-    schema = StructType([StructField("block", LongType()), StructField("docs", ArrayType(docs.schema))])
-    docs.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    schema = StructType([
+        StructField("block", LongType()), StructField("size", LongType()), StructField("docs", ArrayType(docs.schema))])
+    docs.mapInArrow(run, schema).write.option("compression", "zstd").option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -64,6 +76,16 @@ def bucket_count(df: DataFrame) -> int:
     return BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def buckets_for(blocks: DataFrame) -> int:
+    """Buckets that keep each one small, however large the corpus."""
+    return math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / BUCKET_BYTES)
+
+
+def by_bucket(buckets: np.ndarray) -> np.ndarray:
+    """The order that brings names to their buckets; 16 bits sort several times as fast."""
+    return np.argsort(buckets.astype(np.uint16) if buckets.max(initial=0) < 1 << 16 else buckets, kind="stable")
+
+
 def answered(blocks: DataFrame, ask: Ask, answer: Answer, width: int, path: str) -> DataFrame:
     """Put the names of all blocks to their buckets and store the answers at ``path``.
 
@@ -73,7 +95,7 @@ def answered(blocks: DataFrame, ask: Ask, answer: Answer, width: int, path: str)
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs, earlier in block_rows(batches):
             buckets, names = ask(docs, earlier)
-            order = np.argsort(buckets, kind="stable")
+            order = by_bucket(buckets)
             ends = np.flatnonzero(np.diff(buckets[order], append=-1)) + 1
             if len(order):
                 names = np.ascontiguousarray(names[order])
@@ -119,5 +141,5 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Stru
 def as_asked(buckets: np.ndarray, answers: np.ndarray) -> np.ndarray:
     """Answers, which come by bucket, in the order of the names that ``ask`` gave."""
     out = np.empty_like(answers)
-    out[np.argsort(buckets, kind="stable")] = answers
+    out[by_bucket(buckets)] = answers
     return out

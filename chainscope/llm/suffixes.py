@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from chainscope.llm.arrays import SPREAD, mix, utf8
 from chainscope.llm.blocks import (
-    answered, as_asked, block_rows, bucket_count, bucket_of, pack_blocks, packed, unpacked, with_answers)
+    answered, as_asked, block_rows, bucket_count, bucket_of, buckets_for, pack_blocks, packed, unpacked, with_answers)
 from chainscope.session import run_dir
 from chainscope.sources import tables
 
@@ -28,9 +28,10 @@ LENGTH = 200
 #: Every distance is a difference of two of these places, modulo the period.
 COVER, PERIOD = np.array([0, 2, 6, 24, 29, 40, 43, 55, 68, 75, 76, 85]), 133
 #: A string of each length is named by three strings of a shorter length, which start at the given offsets.
-TRIPLES = {3: (1, 1, 2), 9: (3, 3, 6), 27: (9, 9, 18), 68: (27, 20, 41), 200: (68, 66, 132), 332: (200, 66, 132)}
+TRIPLES = {24: (8, 8, 16), 68: (24, 22, 44), 200: (68, 66, 132), 332: (200, 66, 132)}
 SAMPLE, AROUND = LENGTH - PERIOD + 1, LENGTH + PERIOD - 1
-LETTERS = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * SPREAD[0])
+#: Text bytes of a block; a task holds several 64-bit numbers for each of them.
+BLOCK_BYTES = 2 << 20
 #: Elements named at a time, so that the work stays in the processor's cache.
 CHUNK = 1 << 15
 #: Answers about a sample: its string is unique, or repeated, or repeated with all that is around it; of the
@@ -49,15 +50,29 @@ def join_names(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.n
     return names
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the distinct values in ascending order: a place of each, the rank of every value, and how often each occurs.
+
+    ``np.unique`` finds the first place of each, for which it sorts several times as long.
+    """
+    order = np.argsort(values)
+    new = np.diff(values[order], prepend=~values[order[:1]]) != 0
+    rank = np.empty(len(values), np.int32)
+    rank[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    first = np.flatnonzero(new)
+    return order[first], rank, np.diff(first, append=len(values))
+
+
 class Block:
     """The bytes of a block's texts with names for their strings."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.starts = utf8(texts)
-        self.base = np.zeros(max(0, len(self.data) - 26), np.uint64)
+        self.base = np.empty(max(0, len(self.data) - SAMPLE + 1), np.uint64)
         for at in range(0, len(self.base), CHUNK):
-            names = LETTERS[self.data[at:at + CHUNK + 26]]
-            for length in (3, 9, 27):
+            part = self.data[at:at + CHUNK + SAMPLE - 1]
+            names = np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).copy()  # eight bytes name themselves
+            for length in (24, SAMPLE):
                 _, b, c = TRIPLES[length]
                 end = len(names) - c
                 names = join_names(names[:end], names[b:b + end], names[c:])
@@ -65,8 +80,10 @@ class Block:
 
     def names(self, at: np.ndarray, length: int) -> np.ndarray:
         """Names of the strings that start at the given places."""
-        if length == 27:
+        if length == SAMPLE:
             return self.base[at]
+        if len(at) > CHUNK:
+            return np.concatenate([self.names(at[a:a + CHUNK], length) for a in range(0, len(at), CHUNK)])
         shorter, b, c = TRIPLES[length]
         return join_names(self.names(at, shorter), self.names(at + b, shorter), self.names(at + c, shorter))
 
@@ -80,10 +97,14 @@ class Block:
         return begin + grid[place], begin, np.repeat(self.starts[1:], counts)
 
     def covered(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Which bytes lie in any of the ranges (ends included)."""
-        change = np.bincount(first, minlength=len(self.data) + 1).astype(np.int32)
-        change -= np.bincount(last + 1, minlength=len(self.data) + 1).astype(np.int32)
-        return np.cumsum(change[:-1], dtype=np.int32) > 0
+        """Which bytes lie in any of the ranges (ends included), given with both ends in ascending order."""
+        edge = np.zeros(len(self.data) + 1, np.int8)
+        apart = np.flatnonzero(first[1:] > last[:-1] + 1) + 1
+        edge[first[apart]] = 1
+        edge[last[apart - 1] + 1] = -1
+        edge[first[:1]] = 1
+        edge[last[-1:] + 1] = -1
+        return np.cumsum(edge[:-1], dtype=np.int8).view(bool)
 
 
 class Samples:
@@ -95,11 +116,10 @@ class Samples:
         around = np.zeros(len(own), np.uint64)
         inside = (self.at - self.begin >= PERIOD - 1) & (self.end - self.at >= LENGTH)
         around[inside] = block.names(self.at[inside] - (PERIOD - 1), AROUND) << np.uint64(2) | np.uint64(1)
-        _, first, self.pair, count = np.unique(
-            mix(own * SPREAD[1] + around), return_index=True, return_inverse=True, return_counts=True)
-        self.own = own[first]
+        one, self.pair, count = distinct(mix(own * SPREAD[1] + around))
+        self.own = own[one]
         #: Bit 0: the text goes on far enough on both sides; bit 1: the block has this pair more than once.
-        self.around = around[first] | (count > 1).astype(np.uint64) << np.uint64(1)
+        self.around = around[one] | (count > 1).astype(np.uint64) << np.uint64(1)
         self.buckets = bucket_of(self.own, buckets)
 
     def packed(self) -> np.ndarray:
@@ -137,8 +157,10 @@ class OpenStarts:
         stands = block.covered(first[found == STANDS], last[found == STANDS])
         self.settled = block.covered(first[found >= SETTLED], last[found >= SETTLED])
         self.places = np.flatnonzero(block.covered(first[near], last[near]) & (~self.settled | stands))
-        names, self.name, count = np.unique(
-            block.names(self.places, LENGTH) & ~np.uint64(1), return_inverse=True, return_counts=True)
+        names = block.names(self.places, LENGTH)
+        names &= ~np.uint64(1)
+        one, self.name, count = distinct(names)
+        names = names[one]
         #: Bit 0: the block has this string more than once.
         self.names = names | (count > 1).astype(np.uint64)
         # The lower half picks the bucket, since only the low bytes of a name are sent.
@@ -160,7 +182,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", work: str | None = None)
     """
     work = work or run_dir(docs.sparkSession, "repeats")
     kept = docs.drop("n_bytes", "removed", "kept")
-    buckets = bucket_count(docs)
+    blocks = pack_blocks(kept, text, f"{work}/blocks", BLOCK_BYTES)
+    buckets = max(bucket_count(docs), buckets_for(blocks))
 
     def texts(rows: pa.StructArray) -> Block:
         return Block(rows.field(text))
@@ -193,7 +216,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", work: str | None = None)
 
     schema = StructType([*kept.schema.fields, *StructType.fromDDL(
         "n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary").fields])
-    blocks = pack_blocks(kept, text, f"{work}/blocks")
     samples = answered(blocks, ask_samples, compare_samples, 12, f"{work}/samples")
     starts = answered(with_answers(blocks, samples), ask_starts, compare_starts, 7, f"{work}/starts")
     return with_answers(blocks, samples, starts).mapInArrow(cut, schema)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from chainscope.llm import blocks, suffixes
 from chainscope.llm.suffixes import LENGTH, remove_repeats
 
 
@@ -35,3 +36,17 @@ def test_repeats_equal_a_search_of_all_strings(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "id int, text string")).count() == 0
+
+
+def test_groups_stay_small_however_few_partitions_there_are(spark, monkeypatch, tmp_path):
+    r = random.Random(7)
+    texts = ["".join(r.choices("abcde ", k=2000)) for _ in range(60)]
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(blocks, "BUCKET_BYTES", 1500)
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "id int, text string").coalesce(1)
+    removed = remove_repeats(docs, work=str(tmp_path)).filter("size(removed) > 0")
+    assert {r["id"] for r in removed.collect()} == {0, 60}
+    names = spark.read.parquet(f"{tmp_path}/samples").groupBy("bucket").agg({"answer": "count"}).count()
+    assert names > 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = spark.read.parquet(f"{tmp_path}/blocks").groupBy("_metadata.file_path").count()
+    assert max(r["count"] for r in stored.collect()) <= 16
