@@ -41,9 +41,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add packed token ids, their number, and whether they decode to the very same text."""
-    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    """Add packed token ids, their number, and whether they decode to the very same text.
+
+    The ids are stored before they are decoded: in one stage, each task would hold two Python workers.
+    """
+    ranks, encoded = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)), run_dir(spark, "encoded")
+    bpe.encode_texts(docs, ranks).write.parquet(f"{encoded}/texts")
+    decoded = bpe.decode_texts(spark.read.parquet(f"{encoded}/texts"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select(*docs.columns, "token_ids", bpe.token_count(F.col("token_ids")).alias("n_tokens"), same.alias("round_trip"))
 
