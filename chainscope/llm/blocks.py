@@ -27,8 +27,8 @@ BLOCK_BYTES = 4 << 20
 #: Blocks in a stored file. Spark decodes up to 4096 rows of a file at once, whatever their size.
 FILE_BLOCKS = 16
 BUCKETS_PER_PARTITION = 4
-#: Text bytes whose names a bucket takes, if the buckets are counted by the size of the corpus.
-BUCKET_BYTES = 16 << 20
+#: Text bytes whose names a bucket takes, if the buckets are counted by the size of the corpus (up to a name a byte).
+BUCKET_BYTES = 4 << 20
 
 #: From a block's documents and its earlier answers: the bucket of each name and the names, one row of bytes each.
 Ask = Callable[[pa.StructArray, list[bytes]], tuple[np.ndarray, np.ndarray]]
