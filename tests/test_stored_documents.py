@@ -36,6 +36,28 @@ def test_files_are_loaded_once_and_broken_ones_set_aside(spark, sf0001, tmp_path
     assert spark.read.parquet(str(tmp_path / "store/protocols")).count() == 2
 
 
+def test_many_small_files_are_listed_and_read_in_few_tasks(spark, sf0001, tmp_path):
+    for n in range(60):
+        folder = tmp_path / "documents" / f"slug=s{n}" / "fetched_us=1000000"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(json.dumps({"id": f"new-{n}", "chainTvls": {}}))
+    (tmp_path / "list.json").write_text("[]")
+    settings = ["spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes"]
+    before, most = [spark.conf.get(key) for key in settings], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # less than the 60 files count by default
+    spark.sparkContext.setJobGroup("load", "load of small files")
+    try:
+        found = ingest.load_downloaded_files(spark, sf0001, str(tmp_path / "list.json"), str(tmp_path / "documents"), str(tmp_path / "store"))
+        assert sorted(r["id"] for r in found.collect()) == sorted(f"new-{n}" for n in range(60))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("load") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) < 20
+    assert [spark.conf.get(key) for key in settings] == before
+
+
 def test_daily_documents_combine_into_one_graph(spark):
     d1, d2, d3 = (dt.date(2024, 2, d) for d in (1, 2, 3))
     nodes = spark.createDataFrame([(d1, "a", 1.0), (d1, "b", 2.0), (d2, "a", 3.0), (d2, "c", 0.0), (d3, "a", 1.0)], "day date, node string, size double")
