@@ -7,6 +7,7 @@ exactly zero and leaves the holder set. A null amount counts as 0.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from chainscope.functions.ranking import top_n_per_group
 
 AMOUNT = "decimal(38,0)"
 
+# The date of everything before the days asked for.
+HISTORY = "0001-01-01"
+# Ten billion amounts below this still have an exact sum; greater ones keep their day.
+SUMMABLE = Decimal(10 ** 28)
+
 
 def _lowered(addresses: Iterable[str]) -> list[str]:
     return sorted({a.lower() for a in addresses if a is not None})
@@ -48,13 +54,18 @@ def legs(ledger: DataFrame) -> DataFrame:
     return ledger.select("asset", "date", F.inline(both))
 
 
-def daily_net_flow(ledger: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+def daily_net_flow(ledger: DataFrame, exclude: Iterable[str] = (), since=None) -> DataFrame:
     """Inflow, outflow and net per (asset, date, address); a self-transfer counts both ways.
 
     One aggregation over both legs; partial aggregation before the shuffle
-    collapses hot addresses early.
+    collapses hot addresses early. With ``since``, all that moved before that
+    day is dated ``HISTORY``, so that an address brings one row for it and not one a day.
     """
-    agg = (legs(exclude_transfers(ledger, exclude)).groupBy("asset", "date", "address")
+    kept = exclude_transfers(ledger, exclude)
+    if since is not None:
+        past = (F.col("date") < F.lit(dates.to_date(since))) & (F.coalesce("amount", F.lit(0)) < F.lit(SUMMABLE))
+        kept = kept.withColumn("date", F.when(past, F.lit(HISTORY).cast("date")).otherwise(F.col("date")))
+    agg = (legs(kept).groupBy("asset", "date", "address")
            .agg(F.try_sum("inflow").alias("inflow"), F.try_sum("outflow").alias("outflow")))
     return agg.withColumn("net", (F.col("inflow") - F.col("outflow")).cast(AMOUNT))
 

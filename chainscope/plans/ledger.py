@@ -113,7 +113,7 @@ def daily_gini(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024
     """Gini of holder balances per asset for every day of [start, end]; the day grid's assets come from a
     one-column scan of the transfers rather than from a second pass over the ledger."""
     assets = tables.read_table(spark, data_dir, "token_transfers", ["asset"])
-    return ineq.daily_gini(led.daily_net_flow(ledger(spark, data_dir)), start, end, assets)
+    return ineq.daily_gini(led.daily_net_flow(ledger(spark, data_dir), since=start), start, end, assets)
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
