Search only texts that may hold a benchmark item, and align them faster

Symptom: op1_decontamination uses 282 CPU seconds a GB, nearly all of them in Python.
Evidence: In a profile, half of the time goes into naming and looking up every q-gram of each text by itself, though 97 % of the texts hold no copy. Another third goes into alignment, which fetches the text anew for each of 100 characters and each diagonal.
Fix: Texts are first checked together by every second q-gram. The q-gram lemma says how many of these a copy keeps, so no copy is missed, and only texts that reach this number are searched. With benchmark items so short that the number says little, every text is searched as before. Alignment fetches the text around each segment once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 314 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2280 -> 1555 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 237 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,6 +5,7 @@ item. A copy of a segment with at most ``edits`` changed characters still shares
 number of q-grams with it, and these lie on neighbouring diagonals (place in the text
 minus place in the item). So shared q-grams are sorted into overlapping bands of
 diagonals; only segments that reach the lemma's bound within a band are aligned.
+Every second q-gram already tells most texts without a copy, and these aren't searched.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainscope.llm.arrays import SPREAD, HashIndex, add_columns, mix, sums_before
+from chainscope.llm.arrays import SPREAD, HashIndex, add_columns, sums_before
 from chainscope.sources import tables
 
 #: Short enough that a copy with all edits allowed keeps a q-gram, for every length from ``SHORTEST`` on.
@@ -28,7 +29,11 @@ SEGMENT, EDIT_SHARE = 100, 0.06
 #: Characters of benchmark items matched in one pass over the documents; a larger benchmark takes several passes.
 CHARS_PER_PASS = 5_000_000
 #: Segments aligned at once, and pairs of equal q-grams counted at once.
-ALIGNED, COUNTED = 8192, 1 << 20
+ALIGNED, COUNTED = 1024, 1 << 20
+#: Texts are first checked together, about so many characters at a time, by every second q-gram.
+CHECKED = 1 << 16
+#: Fewer q-grams than this occur by chance in most texts, so that the first check would only add work.
+TELLING = 4
 
 
 def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -41,19 +46,19 @@ def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
-def gram_names(data: np.ndarray) -> np.ndarray:
-    """A name for the ``GRAM`` characters from each place on."""
+def gram_names(data: np.ndarray, step: int = 1) -> np.ndarray:
+    """A name for the ``GRAM`` characters from each place on, or from every second place (``step`` 2)."""
     if len(data) < GRAM:
         return np.zeros(0, np.uint64)
     # Names of 2, 4 and 8 characters, then 8 + 3: each is the earlier part times a power of one base plus the later part.
-    base = int(SPREAD[0])
+    base, count, pair = int(SPREAD[0]), (len(data) - GRAM) // step + 1, 2 // step
     power = [np.uint64(pow(base, k, 1 << 64)) for k in range(5)]
     one = data.astype(np.uint64) + np.uint64(1)
-    two = one[:-1] * power[1] + one[1:]
-    four = two[:-2] * power[2] + two[2:]
-    eight = four[:-4] * power[4] + four[4:]
-    three = two[:-1] * power[1] + one[2:]
-    return mix(eight[:-3] * power[3] + three[8:])
+    two = one[:-1:step] * power[1] + one[1::step]
+    four = two[:-pair] * power[2] + two[pair:]
+    eight = four[:count] * power[4] + four[2 * pair:][:count]
+    three = two[4 * pair:][:count] * power[1] + one[10::step]
+    return (eight * power[3] + three) * power[1]  # the last factor lets every character reach the highest bits
 
 
 class Items:
@@ -70,6 +75,8 @@ class Items:
         self.edits = (self.lengths * EDIT_SHARE).astype(np.int64)
         #: The q-gram lemma: so many q-grams survive the edits.
         self.bound = self.lengths - GRAM + 1 - GRAM * self.edits
+        #: Edits leave one stretch more than there are edits, and of n q-grams in a row every second one is n // 2 at least.
+        self.half_bound = -((self.lengths - self.edits - GRAM * (self.edits + 1)) // -2)
         names = gram_names(self.data)
         place = np.arange(len(names))
         place = place[place + GRAM <= self.starts[self.item_at(place) + 1]]
@@ -85,6 +92,24 @@ class Items:
         self.marks = np.zeros(1 << 20, bool)
         self.marks[self.names >> np.uint64(44)] = True
 
+    def suspects(self, texts: list[str]) -> np.ndarray:
+        """Whether each text may hold a copy, told from every second q-gram."""
+        if not len(self.items) or self.half_bound.min() < TELLING:
+            return np.full(len(texts), len(self.items) > 0)
+        found, starts = np.zeros(len(texts), bool), sums_before(np.array([len(text) + 1 for text in texts], np.int64))
+        least, reach, first = int(self.half_bound.min()), SEGMENT + int(self.edits.max()), 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHECKED, "right")) - 1)
+            data, kept = fold("\0".join(texts[first:last]))
+            grams = gram_names(data, 2)
+            at = np.flatnonzero(self.marks[grams >> np.uint64(44)])
+            at = at[self.lookup.find(grams[at]) >= 0] * 2
+            full = at[:max(0, len(at) - least + 1)]
+            full = full[at[least - 1:] - full <= reach]
+            found[np.searchsorted(starts, starts[first] + kept[full], "right") - 1] = True
+            first = last
+        return found
+
     def search(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Item, start, end and edits of each copy in a folded text."""
         if not len(self.items):
@@ -150,12 +175,13 @@ class Items:
         """Align each segment within its band of diagonals; keep those within the edit budget."""
         width, pad = 2 * (int(self.edits.max()) * 2 + 1), SEGMENT + 64
         text = np.concatenate([np.zeros(pad, np.uint32), data, np.zeros(pad + SEGMENT, np.uint32)])
+        near = text[diagonal + start + pad + np.arange(width + SEGMENT - 1)[:, None]]  # what each segment may meet, a column each
         lanes = np.arange(width, dtype=np.int16)[:, None]
         cost = np.zeros((width + 1, len(item)), np.int16)  # a copy may start on any diagonal of the band
         cost[width] = SEGMENT
         found = []
         for i in range(SEGMENT):
-            differs = text[diagonal + start + i + pad + lanes] != self.data[start + i]
+            differs = near[i:i + width] != self.data[start + i]
             step = np.minimum(cost[:-1] + differs, cost[1:] + np.int16(1))
             cost[:-1] = np.minimum.accumulate(step - lanes, axis=0) + lanes
             ends = self.lengths[item] == i + 1
@@ -166,7 +192,7 @@ class Items:
                 end = np.minimum((diagonal + start)[done] + cost[:, done].argmin(axis=0) + i + 1, len(data))
                 found += zip(self.items[item[done]].tolist(), np.maximum(end - i - 1, 0).tolist(), end.tolist(), edits[done].tolist())
                 left = good & ~ends
-                item, start, diagonal, cost = item[left], start[left], diagonal[left], cost[:, left]
+                item, start, diagonal, cost, near = item[left], start[left], diagonal[left], cost[:, left], near[:, left]
                 if not len(item):
                     break
         return found
@@ -190,8 +216,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
 
             def compute(batch: pa.RecordBatch) -> list[pa.Array]:
                 out = []
-                for value in batch.column(text).to_pylist():
-                    data, kept = fold(value or "")
+                values = [value or "" for value in batch.column(text).to_pylist()]
+                for value, suspect in zip(values, items.suspects(values)):
+                    if not suspect:
+                        out.append([])
+                        continue
+                    data, kept = fold(value)
                     merged: dict[int, list[int]] = {}
                     for name, start, end, edits in items.search(data):
                         m = merged.setdefault(name, [start, end, edits])

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from chainscope.llm import decontamination
 from chainscope.llm.decontamination import find_leaks
 
@@ -61,6 +63,31 @@ def test_stretches_of_a_long_text_lose_no_copy(monkeypatch):
     assert covered(whole) == covered(items.search(text))
 
 
+def test_only_texts_that_may_hold_a_copy_are_searched(monkeypatch):
+    items = decontamination.Items([(n, prose(60)[:length]) for n, length in enumerate([60, 84, 100, 240, 300])])
+    items.index()
+    codes = lambda k: "".join(map(chr, items.data[items.starts[k]:items.starts[k + 1]]))
+    part = lambda k, at: codes(k)[at:at + 100]
+    worst = lambda text, edits: "".join("#" if i % (len(text) // (edits + 1) + 1) == len(text) // (edits + 1) else c for i, c in enumerate(text))  # made-up typos
+    copies = [" " * pad + worst(part(k, at), int(items.edits[k])) + end for k in range(5) for at in ([0, 1, 77] if k > 2 else [0])
+              for pad in (0, 1, 4) for end in ("", " ", prose(9))]
+    copies += [prose(30) + "x" * pad + worst(part(3, 5), 6) for pad in range(4)]
+    clean = ["", " ", "\0", "short", *("".join(r.choice("klmpquvw ") for _ in range(n)) for n in (10, 11, 12, 500, 90_000))]
+    texts = [text for pair in zip(copies, clean * len(copies)) for text in pair]
+    for size in (1, 300, 1 << 16):
+        monkeypatch.setattr(decontamination, "CHECKED", size)
+        assert items.suspects(texts).tolist() == [True, False] * len(copies)
+    assert all(items.search(decontamination.fold(text)[0]) for text in copies)
+    assert len(items.suspects([])) == 0
+
+
+def test_names_of_every_second_place():
+    for n in range(40):
+        data = np.array([r.randrange(1 << 20) for _ in range(n)], np.uint32)
+        assert decontamination.gram_names(data, 2).tolist() == decontamination.gram_names(data)[::2].tolist()
+        assert len(decontamination.gram_names(data)) == max(0, n - decontamination.GRAM + 1)
+
+
 def test_no_benchmark_or_no_documents(spark):
     docs = spark.createDataFrame([(1, "abc")], "id int, text string")
     none = docs.limit(0).selectExpr("id item_id", "text")
