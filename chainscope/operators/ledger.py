@@ -7,7 +7,6 @@ exactly zero and leaves the holder set. A null amount counts as 0.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ AMOUNT = "decimal(38,0)"
 
 # The date of everything before the days asked for.
 HISTORY = "0001-01-01"
-# Ten billion amounts below this still have an exact sum; greater ones keep their day.
-SUMMABLE = Decimal(10 ** 28)
+# A sum of amounts below this is exact, with room for the rounding of the estimate.
+SUMMABLE = 9e37
 
 
 def _lowered(addresses: Iterable[str]) -> list[str]:
@@ -59,12 +58,15 @@ def daily_net_flow(ledger: DataFrame, exclude: Iterable[str] = (), since=None) -
 
     One aggregation over both legs; partial aggregation before the shuffle
     collapses hot addresses early. With ``since``, all that moved before that
-    day is dated ``HISTORY``, so that an address brings one row for it and not one a day.
+    day is dated ``HISTORY``, so that an address brings one row for it and not one a day. Days stay
+    apart if an asset's earlier amounts sum to so much that some sums could have no exact value.
     """
     kept = exclude_transfers(ledger, exclude)
     if since is not None:
-        past = (F.col("date") < F.lit(dates.to_date(since))) & (F.coalesce("amount", F.lit(0)) < F.lit(SUMMABLE))
-        kept = kept.withColumn("date", F.when(past, F.lit(HISTORY).cast("date")).otherwise(F.col("date")))
+        past = F.col("date") < F.lit(dates.to_date(since))
+        moved = kept.filter(past).groupBy("asset").agg(F.sum(F.col("amount").cast("double")).alias("moved"))
+        if moved.filter(F.col("moved") >= SUMMABLE).isEmpty():
+            kept = kept.withColumn("date", F.when(past, F.lit(HISTORY).cast("date")).otherwise(F.col("date")))
     agg = (legs(kept).groupBy("asset", "date", "address")
            .agg(F.try_sum("inflow").alias("inflow"), F.try_sum("outflow").alias("outflow")))
     return agg.withColumn("net", (F.col("inflow") - F.col("outflow")).cast(AMOUNT))

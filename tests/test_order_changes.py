@@ -61,11 +61,13 @@ def test_history_before_the_range_brings_one_row_an_address(spark):
     first, most = dt.date(2024, 1, 1), 10 ** 38 - 1
     rows = [(r.choice("xy"), first + dt.timedelta(r.randint(-90, 9)), str(r.randrange(9)), str(r.randrange(9)), r.choice([None, 0, 1, 7, 10 ** 20])) for _ in range(600)]
     rows += [("x", None, "1", "2", 5), ("x", first, None, "3", 5), ("x", first - dt.timedelta(1), "4", None, 3), ("y", first - dt.timedelta(200), "1", "1", 9)]
-    rows += [("y", first - dt.timedelta(300), "huge", "rich", most)] * 2  # made-up amounts whose sum has no exact value
-    transfers = spark.createDataFrame([(a, d, f, t, None if n is None else Decimal(n)) for a, d, f, t, n in rows],
-                                      "asset string, date date, address_from string, address_to string, amount decimal(38,0)")
-    daily, short = ledger.daily_net_flow(transfers), ledger.daily_net_flow(transfers, since=first)
-    early = Counter((row["asset"], row["address"]) for row in short.filter(short["date"] < first).collect() if row["address"] not in ("huge", "rich"))
-    assert set(early.values()) == {1} and short.count() < daily.count() / 2
-    series = [sorted(map(tuple, inequality.daily_gini(flows, first, "2024-01-10").collect())) for flows in (daily, short)]
-    assert len(series[0]) == 20 and series[0] == series[1]
+    # Made-up amounts of one day whose sum has no exact value, so that all of that day is left out.
+    huge = [("y", first - dt.timedelta(300), "huge", "3", most)] * 2 + [("y", first - dt.timedelta(300), "4", "3", 10 ** 21)]
+    for transfers in (rows, rows + huge):
+        df = spark.createDataFrame([(a, d, f, t, None if n is None else Decimal(n)) for a, d, f, t, n in transfers],
+                                   "asset string, date date, address_from string, address_to string, amount decimal(38,0)")
+        daily, short = ledger.daily_net_flow(df), ledger.daily_net_flow(df, since=first)
+        early = Counter((row["asset"], row["address"]) for row in short.filter(short["date"] < first).collect())
+        assert (set(early.values()) == {1}) == (transfers is rows)
+        series = [sorted(map(tuple, inequality.daily_gini(flows, first, "2024-01-10").collect())) for flows in (daily, short)]
+        assert len(series[0]) == 20 and series[0] == series[1]
